@@ -60,7 +60,7 @@ def date_between(d: Column, first, last) -> Column:
 
 def month_label(ts: Column) -> Column:
     """'yyyy-MM' of a wall-clock timestamp or date; NULL stays NULL."""
-    return F.format_string("%04d-%02d", F.year(ts), F.month(ts))
+    return F.when(ts.isNotNull(), F.format_string("%04d-%02d", F.year(ts), F.month(ts)))
 
 
 def month_start(ts: Column) -> Column:
