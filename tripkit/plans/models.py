@@ -82,8 +82,8 @@ def run_checks(spark: SparkSession, checks: list[tuple[str, str, str]]) -> DataF
 
 def build_starter_models(
     spark: SparkSession,
-    first: str = "my_first_dbt_model",
-    second: str = "my_second_dbt_model",
+    first: str = "starter_table_model",
+    second: str = "starter_view_model",
     location: str | None = None,
 ) -> DataFrame:
     """Build both starter models in order, then run their four declared checks."""

@@ -171,6 +171,38 @@ def tip_totals_by_dropoff_zone(
     )
 
 
+def monthly_quality_summary(trips: DataFrame, cap: float = DISTANCE_CAP) -> DataFrame:
+    """Per service and month file: rows, and how many rows show each kind of dirt.
+
+    Counts rows with no vendor, no rate code (the flagged rows), zero and
+    capped-out distances, zero fares, negative totals, drop-off before
+    pickup, and a pickup outside the file's month (or none). One aggregate.
+    """
+    pickup_month = month_label(F.col("pickup_ts"))
+
+    def rows_where(condition) -> F.Column:
+        return F.count(F.when(condition, 1))
+
+    return trips.groupBy("service", "file_month").agg(
+        F.count(F.lit(1)).alias("rows"),
+        rows_where(F.col("vendor_id").isNull()).alias("null_vendor"),
+        rows_where(F.col("ratecode_id").isNull()).alias("missing_ratecode"),
+        rows_where(F.col("trip_distance") == 0).alias("zero_distance"),
+        rows_where(F.col("trip_distance") >= cap).alias("long_distance"),
+        rows_where(F.col("fare_amount") == 0).alias("zero_fare"),
+        rows_where(F.col("total_amount") < 0).alias("negative_total"),
+        rows_where(F.col("dropoff_ts") < F.col("pickup_ts")).alias("backward"),
+        rows_where(pickup_month.isNull() | (pickup_month != F.col("file_month"))).alias("off_month_pickup"),
+    )
+
+
+def hourly_trip_counts(trips: DataFrame) -> DataFrame:
+    """Trips and summed total amount per service and wall-clock pickup hour (0-23)."""
+    return trips.groupBy("service", F.hour("pickup_ts").alias("pickup_hour")).agg(
+        F.count(F.lit(1)).alias("trips"), exact_sum(F.col("total_amount")).alias("total_amount")
+    )
+
+
 # --- runs over a folder of tables -------------------------------------------
 
 
@@ -214,6 +246,14 @@ def run_late_file_rows(spark: SparkSession, folder: str) -> DataFrame:
     return late_file_rows(_both(spark, folder))
 
 
+def run_monthly_quality_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return monthly_quality_summary(_both(spark, folder))
+
+
+def run_hourly_trip_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return hourly_trip_counts(_both(spark, folder))
+
+
 def run_passenger_count_trips(spark: SparkSession, folder: str) -> DataFrame:
     return passenger_count_trips(_yellow(spark, folder))
 
@@ -354,3 +394,22 @@ JOIN zones z2 ON t.do_location_id = z2.LocationID
 WHERE t.pickup_ts >= TIMESTAMP '2025-11-01 00:00:00' AND t.pickup_ts < TIMESTAMP '2025-12-01 00:00:00'
 GROUP BY 1, 2
 """
+
+MONTHLY_QUALITY_SUMMARY_SQL = f"""{_BOTH}
+SELECT service, file_month, COUNT(*) AS rows,
+       COUNT(*) FILTER (WHERE vendor_id IS NULL) AS null_vendor,
+       COUNT(*) FILTER (WHERE ratecode_id IS NULL) AS missing_ratecode,
+       COUNT(*) FILTER (WHERE trip_distance = 0) AS zero_distance,
+       COUNT(*) FILTER (WHERE trip_distance >= 100) AS long_distance,
+       COUNT(*) FILTER (WHERE fare_amount = 0) AS zero_fare,
+       COUNT(*) FILTER (WHERE total_amount < 0) AS negative_total,
+       COUNT(*) FILTER (WHERE dropoff_ts < pickup_ts) AS backward,
+       COUNT(*) FILTER (WHERE pickup_ts IS NULL OR strftime(pickup_ts, '%Y-%m') <> file_month) AS off_month_pickup
+FROM trips GROUP BY 1, 2
+"""
+
+HOURLY_TRIP_COUNTS_SQL = f"""{_BOTH}
+SELECT service, CAST(hour(pickup_ts) AS INTEGER) AS pickup_hour, COUNT(*) AS trips,
+       {exact_sum_sql('total_amount')} AS total_amount
+FROM trips GROUP BY 1, 2
+"""
