@@ -19,7 +19,7 @@ def _one(df, column):
 
 def test_integral_text_and_missing_tokens(spark):
     df = spark.createDataFrame([("1.0",), ("",), ("NaN",), (None,), ("7",), (" 3 ",)], "v string")
-    got = _one(df.select(casting.text_to_long(F.col("v"), "v").alias("v")), "v")
+    got = _one(df.select(casting.text_to_long("v").alias("v")), "v")
     assert got == [1, None, None, None, 7, 3]
 
 
@@ -27,26 +27,27 @@ def test_integral_text_and_missing_tokens(spark):
 def test_bad_integer_text_fails_naming_the_column(spark, bad):
     df = spark.createDataFrame([("2",), (bad,)], "passenger_count string")
     with pytest.raises(PySparkException, match="passenger_count"):
-        df.select(casting.text_to_long(F.col("passenger_count"), "passenger_count")).collect()
+        df.select(casting.text_to_long("passenger_count")).collect()
 
 
 def test_integral_doubles_nan_and_null(spark):
     df = spark.createDataFrame([(1.0,), (float("nan"),), (None,), (-3.0,)], "v double")
-    assert _one(df.select(casting.double_to_long(F.col("v"), "v").alias("v")), "v") == [1, None, None, -3]
+    assert _one(df.select(casting.double_to_long("v").alias("v")), "v") == [1, None, None, -3]
 
 
 def test_fractional_double_code_fails_naming_the_column(spark):
     df = spark.createDataFrame([(1.0,), (1.5,)], "RatecodeID double")
     with pytest.raises(PySparkException, match="RatecodeID"):
-        df.select(casting.double_to_long(F.col("RatecodeID"), "RatecodeID")).collect()
+        df.select(casting.double_to_long("RatecodeID")).collect()
 
 
 def test_timestamps_strict_and_lenient(spark):
     df = spark.createDataFrame([("2024-01-02 03:04:05",), ("junk",), ("2024-02-30 00:00:00",), ("",)], "t string")
-    lenient = _one(df.select(casting.text_to_timestamp(F.col("t"), "t", strict=False).alias("t")), "t")
+    named = df.withColumnRenamed("t", "tpep_pickup_datetime")
+    lenient = _one(df.select(casting.text_to_timestamp("t", strict=False).alias("t")), "t")
     assert lenient == [dt.datetime(2024, 1, 2, 3, 4, 5), None, None, None]
     with pytest.raises(PySparkException, match="tpep_pickup_datetime"):
-        df.select(casting.text_to_timestamp(F.col("t"), "tpep_pickup_datetime", strict=True)).collect()
+        named.select(casting.text_to_timestamp("tpep_pickup_datetime", strict=True)).collect()
 
 
 def test_declared_column_missing_fails_naming_it(spark):

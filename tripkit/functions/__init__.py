@@ -1,13 +1,13 @@
 """Column-expression helpers: typing, wall-clock time and exact sums."""
 
 from tripkit.functions.casting import (
+    declared_sql,
     double_to_long,
     missing_token_to_null,
     nan_to_null,
     text_to_double,
     text_to_long,
     text_to_timestamp,
-    to_declared,
 )
 from tripkit.functions.sums import as_fixed, exact_sum
 from tripkit.functions.timefns import (
@@ -25,6 +25,7 @@ __all__ = [
     "as_fixed",
     "date_between",
     "date_literal",
+    "declared_sql",
     "double_to_long",
     "exact_sum",
     "in_time_range",
@@ -38,5 +39,4 @@ __all__ = [
     "text_to_long",
     "text_to_timestamp",
     "timestamp_literal",
-    "to_declared",
 ]

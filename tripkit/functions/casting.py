@@ -1,9 +1,12 @@
-"""Column expressions that type raw trip fields.
-
-Every helper returns a JVM-side ``Column`` expression, so typing stays inside
-whole-stage code generation. Failing values raise through ``raise_error``
-with the column's name in the message; the job fails on the first such row.
-None of them depends on the session time zone or the ANSI setting.
+"""Typing rules for raw trip fields, as Spark SQL expressions.
+
+Each rule is written once as SQL expression text over a column, so a whole
+projection of typed columns is built with a single ``selectExpr`` call, and
+the same text backs the ``Column`` helpers. All of it runs inside the JVM
+(whole-stage code generation); failing values raise through ``raise_error``
+with the column's name in the message, so the job fails on the first such
+row. No rule depends on the session time zone or the ANSI setting: every
+cast that could fail is guarded or a ``try_cast``.
 """
 
 from __future__ import annotations
@@ -24,131 +27,165 @@ from pyspark.sql.types import (
 
 from tripkit.schemas import MISSING_VALUE_TOKENS
 
-# The largest magnitude a double may have and still convert to a 64-bit
-# integer without overflow (2^63, exclusive).
-_LONG_LIMIT = 9.223372036854775e18
+# Magnitude from which a number no longer fits a 64-bit integer (2^63).
+_LONG_LIMIT = "9.223372036854775E18D"
 
 
-def _fail(column_name: str, problem: str, value: Column) -> Column:
-    return F.raise_error(
-        F.concat(F.lit(f"column {column_name}: {problem}: "), value.cast("string"))
-    )
+def quote(name: str) -> str:
+    """A column name as a quoted SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
 
 
-def nan_to_null(c: Column) -> Column:
-    """A double column with NaN replaced by NULL (NaN means missing)."""
-    return F.nanvl(c, F.lit(None).cast("double"))
+def sql_text(text: str) -> str:
+    """A Python string as a SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def missing_token_to_null(c: Column, tokens=MISSING_VALUE_TOKENS) -> Column:
-    """Text with any whole-field missing-value token replaced by NULL."""
-    return F.when(c.isin(*tokens), F.lit(None).cast("string")).otherwise(c)
+_TOKENS = ", ".join(sql_text(t) for t in MISSING_VALUE_TOKENS)
 
 
-def double_to_long(c: Column, column_name: str) -> Column:
-    """Integral doubles to bigint; NULL and NaN to NULL; a fraction fails the job."""
-    v = nan_to_null(c)
-    bad = v.isNotNull() & (((v % F.lit(1.0)) != 0) | (F.abs(v) >= _LONG_LIMIT))
-    return F.when(bad, _fail(column_name, "value is not an integer", v)).otherwise(
-        v.cast("bigint")
-    )
+def _fail_sql(column_name: str, problem: str, value: str) -> str:
+    message = sql_text(f"column {column_name}: {problem}: ")
+    return f"raise_error(concat({message}, coalesce(CAST({value} AS STRING), 'NULL')))"
 
 
-def decimal_to_long(c: Column, column_name: str) -> Column:
-    bad = c.isNotNull() & (((c % F.lit(1)) != 0) | (F.abs(c) >= F.lit(_LONG_LIMIT)))
-    return F.when(bad, _fail(column_name, "value is not an integer", c)).otherwise(
-        c.cast("bigint")
-    )
+def nan_to_null_sql(e: str) -> str:
+    return f"nanvl({e}, CAST(NULL AS DOUBLE))"
+
+
+def missing_token_sql(e: str) -> str:
+    return f"(CASE WHEN {e} IN ({_TOKENS}) THEN CAST(NULL AS STRING) ELSE {e} END)"
+
+
+def double_to_long_sql(e: str, column_name: str) -> str:
+    """Integral doubles to bigint; NULL and NaN to NULL; a fraction fails."""
+    v = nan_to_null_sql(f"CAST({e} AS DOUBLE)")
+    bad = f"{v} IS NOT NULL AND ({v} % 1.0D <> 0 OR abs({v}) >= {_LONG_LIMIT})"
+    return f"(CASE WHEN {bad} THEN {_fail_sql(column_name, 'value is not an integer', v)} ELSE CAST({v} AS BIGINT) END)"
 
 
-def text_to_long(c: Column, column_name: str) -> Column:
-    """Integral text ('2', '2.0') to bigint; missing tokens to NULL.
+def decimal_to_long_sql(e: str, column_name: str) -> str:
+    bad = f"{e} IS NOT NULL AND ({e} % 1 <> 0 OR abs({e}) >= {_LONG_LIMIT})"
+    return f"(CASE WHEN {bad} THEN {_fail_sql(column_name, 'value is not an integer', e)} ELSE CAST({e} AS BIGINT) END)"
 
-    Non-numeric or fractional text fails the job naming the column. The text
-    goes through a wide decimal so that '2.0' is accepted and '2.5' rejected
-    without any rounding on the way.
+
+def text_to_long_sql(e: str, column_name: str) -> str:
+    """Integral text ('2', '2.0') to bigint; missing tokens to NULL; other text fails.
+
+    The text goes through a wide decimal so that '2.0' is accepted and '2.5'
+    rejected without any rounding on the way.
     """
-    s = missing_token_to_null(c)
-    d = s.try_cast("decimal(38,18)")
+    s = missing_token_sql(e)
+    d = f"try_cast({s} AS DECIMAL(38,18))"
     return (
-        F.when(s.isNotNull() & d.isNull(), _fail(column_name, "not a number", s))
-        .when(d.isNotNull() & ((d % F.lit(1)) != 0), _fail(column_name, "value is not an integer", s))
-        .when(d.isNotNull() & (F.abs(d) >= F.lit(_LONG_LIMIT)), _fail(column_name, "integer out of range", s))
-        .otherwise(d.cast("bigint"))
+        f"(CASE WHEN {s} IS NOT NULL AND {d} IS NULL THEN {_fail_sql(column_name, 'not a number', s)} "
+        f"WHEN {d} % 1 <> 0 THEN {_fail_sql(column_name, 'value is not an integer', s)} "
+        f"WHEN abs({d}) >= {_LONG_LIMIT} THEN {_fail_sql(column_name, 'integer out of range', s)} "
+        f"ELSE CAST({d} AS BIGINT) END)"
     )
 
 
-def text_to_double(c: Column, column_name: str) -> Column:
+def text_to_double_sql(e: str, column_name: str) -> str:
     """Numeric text to double; missing tokens and 'NaN' to NULL; other text fails."""
-    s = missing_token_to_null(c)
-    v = s.try_cast("double")
-    return F.when(s.isNotNull() & v.isNull(), _fail(column_name, "not a number", s)).otherwise(
-        nan_to_null(v)
+    s = missing_token_sql(e)
+    v = f"try_cast({s} AS DOUBLE)"
+    return (
+        f"(CASE WHEN {s} IS NOT NULL AND {v} IS NULL THEN {_fail_sql(column_name, 'not a number', s)} "
+        f"ELSE {nan_to_null_sql(v)} END)"
     )
 
 
-def text_to_timestamp(c: Column, column_name: str, strict: bool) -> Column:
+def text_to_timestamp_sql(e: str, column_name: str, strict: bool) -> str:
     """'yyyy-MM-dd HH:mm:ss' text to a wall-clock ``timestamp_ntz``.
 
-    Strict parsing fails the job on text that is not a valid timestamp
-    (including impossible dates such as 30 February); lenient parsing turns
-    it into NULL and keeps the row.
+    Strict parsing fails on text that is not a valid timestamp (including
+    impossible dates such as 30 February); lenient parsing gives NULL and
+    keeps the row.
     """
-    s = missing_token_to_null(c)
-    ts = s.try_cast("timestamp_ntz")
+    s = missing_token_sql(e)
+    ts = f"try_cast({s} AS TIMESTAMP_NTZ)"
     if not strict:
         return ts
-    return F.when(s.isNotNull() & ts.isNull(), _fail(column_name, "not a timestamp", s)).otherwise(ts)
+    return f"(CASE WHEN {s} IS NOT NULL AND {ts} IS NULL THEN {_fail_sql(column_name, 'not a timestamp', s)} ELSE {ts} END)"
 
 
-def to_long(c: Column, source_type: DataType, column_name: str) -> Column:
-    """Any source type to bigint under the loader's integer rule."""
-    if isinstance(source_type, IntegralType):
-        return c.cast("bigint")
+def to_long_sql(e: str, source_type: DataType, column_name: str) -> str:
+    if isinstance(source_type, (IntegralType, BooleanType)):
+        return f"CAST({e} AS BIGINT)"
     if isinstance(source_type, (DoubleType, FloatType)):
-        return double_to_long(c.cast("double"), column_name)
+        return double_to_long_sql(e, column_name)
     if isinstance(source_type, DecimalType):
-        return decimal_to_long(c, column_name)
+        return decimal_to_long_sql(e, column_name)
     if isinstance(source_type, StringType):
-        return text_to_long(c, column_name)
-    if isinstance(source_type, BooleanType):
-        return c.cast("bigint")
+        return text_to_long_sql(e, column_name)
     raise TypeError(f"column {column_name}: cannot read {source_type.simpleString()} as bigint")
 
 
-def to_double(c: Column, source_type: DataType, column_name: str) -> Column:
-    """Any numeric or text source type to double, NaN read as NULL."""
+def to_double_sql(e: str, source_type: DataType, column_name: str) -> str:
     if isinstance(source_type, (DoubleType, FloatType)):
-        return nan_to_null(c.cast("double"))
+        return nan_to_null_sql(f"CAST({e} AS DOUBLE)")
     if isinstance(source_type, (IntegralType, DecimalType)):
-        return c.cast("double")
+        return f"CAST({e} AS DOUBLE)"
     if isinstance(source_type, StringType):
-        return text_to_double(c, column_name)
+        return text_to_double_sql(e, column_name)
     raise TypeError(f"column {column_name}: cannot read {source_type.simpleString()} as double")
 
 
-def to_timestamp_ntz(c: Column, source_type: DataType, column_name: str, strict: bool) -> Column:
-    """Any source type to a wall-clock ``timestamp_ntz``."""
+def to_timestamp_sql(e: str, source_type: DataType, column_name: str, strict: bool) -> str:
     if isinstance(source_type, TimestampNTZType):
-        return c
+        return e
     if isinstance(source_type, TimestampType):
         # A zoned instant is read as the wall clock of the session zone.
-        return c.cast("timestamp_ntz")
+        return f"CAST({e} AS TIMESTAMP_NTZ)"
     if isinstance(source_type, StringType):
-        return text_to_timestamp(c, column_name, strict)
+        return text_to_timestamp_sql(e, column_name, strict)
     if strict:
         raise TypeError(f"column {column_name}: cannot read {source_type.simpleString()} as a timestamp")
-    return c.try_cast("timestamp_ntz")
+    return f"try_cast({e} AS TIMESTAMP_NTZ)"
 
 
-def to_declared(c: Column, source_type: DataType, target: str, column_name: str, strict_time: bool = True) -> Column:
-    """Type a column to one of the loader's declared types."""
+def declared_sql(column_name: str, source_type: DataType, target: str, strict_time: bool = True) -> str:
+    """SQL typing one column to a declared type (bigint, double, string or timestamp_ntz)."""
+    e = quote(column_name)
     if target == "bigint":
-        return to_long(c, source_type, column_name)
+        return to_long_sql(e, source_type, column_name)
     if target == "double":
-        return to_double(c, source_type, column_name)
+        return to_double_sql(e, source_type, column_name)
     if target == "string":
-        return c if isinstance(source_type, StringType) else c.cast("string")
+        return e if isinstance(source_type, StringType) else f"CAST({e} AS STRING)"
     if target == "timestamp_ntz":
-        return to_timestamp_ntz(c, source_type, column_name, strict_time)
+        return to_timestamp_sql(e, source_type, column_name, strict_time)
     raise ValueError(f"unsupported declared type {target!r}")
+
+
+# --- Column helpers ------------------------------------------------------------
+
+
+def nan_to_null(c: Column) -> Column:
+    """A double column with NaN replaced by NULL (NaN means missing)."""
+    return F.nanvl(c, F.lit(None).cast("double"))
+
+
+def missing_token_to_null(c: Column, tokens=MISSING_VALUE_TOKENS) -> Column:
+    """Text with any whole-field missing-value token replaced by NULL."""
+    return F.when(c.isin(*tokens), F.lit(None).cast("string")).otherwise(c)
+
+
+def double_to_long(column_name: str) -> Column:
+    """Integral doubles to bigint; NULL and NaN to NULL; a fraction fails the job."""
+    return F.expr(double_to_long_sql(quote(column_name), column_name))
+
+
+def text_to_long(column_name: str) -> Column:
+    """Integral text to bigint; missing tokens to NULL; other text fails the job."""
+    return F.expr(text_to_long_sql(quote(column_name), column_name))
+
+
+def text_to_double(column_name: str) -> Column:
+    """Numeric text to double; missing tokens to NULL; other text fails the job."""
+    return F.expr(text_to_double_sql(quote(column_name), column_name))
+
+
+def text_to_timestamp(column_name: str, strict: bool) -> Column:
+    """Timestamp text to ``timestamp_ntz``; strict fails on bad text, lenient gives NULL."""
+    return F.expr(text_to_timestamp_sql(quote(column_name), column_name, strict))

@@ -10,9 +10,8 @@ pass through unchanged.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tripkit.functions.casting import to_declared
+from tripkit.functions.casting import declared_sql, quote, sql_text
 from tripkit.schemas import (
     CONFORMED_COLUMNS,
     CONFORMED_NAMES,
@@ -33,6 +32,19 @@ def declared_types(service: str) -> dict[str, str]:
     return {**DECLARED_TRIP_TYPES, **{c: "timestamp_ntz" for c in timestamp_columns(service)}}
 
 
+def typed_columns(df: DataFrame, service: str, strict_time: bool) -> dict[str, str]:
+    """SQL typing each declared column of ``df``, by column name.
+
+    Raises :class:`MissingColumnError` naming any declared column the input lacks.
+    """
+    types = declared_types(service)
+    present = {f.name: f.dataType for f in df.schema.fields}
+    missing = [c for c in types if c not in present]
+    if missing:
+        raise MissingColumnError(f"declared column(s) missing from the input: {', '.join(missing)}")
+    return {name: declared_sql(name, present[name], target, strict_time) for name, target in types.items()}
+
+
 def conform_declared(
     df: DataFrame,
     service: str,
@@ -46,22 +58,15 @@ def conform_declared(
     missing from the input raises :class:`MissingColumnError` naming it.
     Output columns follow ``column_order`` (declared columns in that order,
     then the remaining input columns in input order), or the input order.
+    The whole projection is one ``selectExpr``.
     """
-    types = declared_types(service)
-    present = {f.name: f.dataType for f in df.schema.fields}
-    missing = [c for c in types if c not in present]
-    if missing:
-        raise MissingColumnError(f"declared column(s) missing from the input: {', '.join(missing)}")
-    typed = {
-        name: to_declared(F.col(name), present[name], target, name, strict_time).alias(name)
-        for name, target in types.items()
-    }
+    typed = typed_columns(df, service, strict_time)
     if column_order:
-        leading = [c for c in column_order if c in present]
+        leading = [c for c in column_order if c in df.columns]
         names = leading + [c for c in df.columns if c not in set(leading)]
     else:
         names = df.columns
-    return df.select(*[typed.get(c, F.col(c)) for c in names])
+    return df.selectExpr(*[f"{typed[c]} AS {quote(c)}" if c in typed else quote(c) for c in names])
 
 
 def conformed_trips(df: DataFrame, service: str) -> DataFrame:
@@ -70,16 +75,16 @@ def conformed_trips(df: DataFrame, service: str) -> DataFrame:
     Adds ``service``; keeps ``file_month`` when the input has it (NULL
     otherwise). Columns outside the shared set are not carried.
     """
-    typed = conform_declared(df, service, strict_time=False)
-    cols = {
-        "service": F.lit(service),
-        "pickup_ts": F.col(PICKUP_COLUMN[service]),
-        "dropoff_ts": F.col(DROPOFF_COLUMN[service]),
-        FILE_MONTH: F.col(FILE_MONTH) if FILE_MONTH in df.columns else F.lit(None).cast("string"),
+    typed = typed_columns(df, service, strict_time=False)
+    exprs = {
+        "service": sql_text(service),
+        "pickup_ts": typed[PICKUP_COLUMN[service]],
+        "dropoff_ts": typed[DROPOFF_COLUMN[service]],
+        FILE_MONTH: quote(FILE_MONTH) if FILE_MONTH in df.columns else "CAST(NULL AS STRING)",
     }
     for source, target in CONFORMED_NAMES.items():
-        cols[target] = F.col(source)
-    return typed.select(*[cols[c].alias(c) for c in CONFORMED_COLUMNS])
+        exprs[target] = typed[source]
+    return df.selectExpr(*[f"{exprs[c]} AS {c}" for c in CONFORMED_COLUMNS])
 
 
 def conformed_union(yellow: DataFrame, green: DataFrame) -> DataFrame:

@@ -48,7 +48,7 @@ def infer_text_types(df: DataFrame) -> DataFrame:
     for i, c in enumerate(text_cols):
         n, d, integral = stats[f"n{i}"], stats[f"d{i}"], stats[f"l{i}"]
         if n and integral == n:
-            out.append((c, text_to_long(F.col(c), c)))
+            out.append((c, text_to_long(c)))
         elif n and d == n:
             out.append((c, nan_to_null(F.col(c).try_cast("double"))))
     return df.withColumns(dict(out)) if out else df
