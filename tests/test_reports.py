@@ -35,6 +35,7 @@ CASES = [
     (qa.run_monthly_column_profile, qa.MONTHLY_COLUMN_PROFILE_SQL, False),
     (qa.run_zone_join_loss, qa.ZONE_JOIN_LOSS_SQL, False),
     (qa.run_distinct_dropoff_ids, qa.DISTINCT_DROPOFF_IDS_SQL, False),
+    (qa.run_zone_loss_by_month, qa.ZONE_LOSS_BY_MONTH_SQL, False),
     (qa.run_dropoff_date_partition_sizes, qa.DROPOFF_DATE_PARTITION_SIZES_SQL, False),
 ]
 

@@ -23,6 +23,7 @@ def test_integral_text_and_missing_tokens(spark):
     assert got == [1, None, None, None, 7, 3]
 
 
+# Corrupted values made up for the test.
 @pytest.mark.parametrize("bad", ["1.5", "abc"])
 def test_bad_integer_text_fails_naming_the_column(spark, bad):
     df = spark.createDataFrame([("2",), (bad,)], "passenger_count string")
@@ -42,6 +43,7 @@ def test_fractional_double_code_fails_naming_the_column(spark):
 
 
 def test_timestamps_strict_and_lenient(spark):
+    # 'junk' and 30 February are made up for the test.
     df = spark.createDataFrame([("2024-01-02 03:04:05",), ("junk",), ("2024-02-30 00:00:00",), ("",)], "t string")
     named = df.withColumnRenamed("t", "tpep_pickup_datetime")
     lenient = _one(df.select(casting.text_to_timestamp("t", strict=False).alias("t")), "t")

@@ -66,3 +66,17 @@ def month_label(ts: Column) -> Column:
 def month_start(ts: Column) -> Column:
     """First day of the calendar month of a timestamp or date."""
     return F.trunc(F.to_date(ts), "month")
+
+
+def wall_seconds(ts: Column) -> Column:
+    """Seconds since 1970-01-01 00:00:00 of a wall-clock timestamp, zone-free.
+
+    Built from the calendar date and the clock fields, so differences of
+    two values are true wall-clock durations whatever the session zone.
+    """
+    return (
+        F.unix_date(F.to_date(ts)).cast("bigint") * 86400
+        + F.hour(ts) * 3600
+        + F.minute(ts) * 60
+        + F.second(ts)
+    )

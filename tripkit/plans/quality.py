@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripkit.operators.checks import check_not_null, check_unique, duplicate_rows
-from tripkit.operators.conform import conformed_trips
+from tripkit.operators.conform import conformed_trips, conformed_union
 from tripkit.operators.joins import flag_listed
 from tripkit.operators.profile import column_profile
-from tripkit.plans.sql_fragments import ZONES_AS_LOADED_SQL
+from tripkit.plans.sql_fragments import CONFORMED_TRIPS_SQL, ZONES_AS_LOADED_SQL
 from tripkit.sources import tables
 from tripkit.sources.zones import zones_from_table
 
@@ -42,6 +42,22 @@ def zone_join_loss(trips: DataFrame, zones: DataFrame) -> DataFrame:
     ).select("_r.role", "_r.unmatched")
 
 
+def zone_loss_by_month(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """Per service and month file: rows, and rows whose pickup or drop-off id the lookup lacks.
+
+    Tracks how well the lookup covers the trips over time; a NULL id counts
+    as unmatched.
+    """
+    ids = trips.select("service", "file_month", "pu_location_id", "do_location_id")
+    flagged = flag_listed(ids, zones, "pu_location_id", "_pu_listed")
+    flagged = flag_listed(flagged, zones, "do_location_id", "_do_listed")
+    return flagged.groupBy("service", "file_month").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count(F.when(F.col("_pu_listed").isNull(), 1)).alias("pickup_unmatched"),
+        F.count(F.when(F.col("_do_listed").isNull(), 1)).alias("dropoff_unmatched"),
+    )
+
+
 def monthly_column_profile(trips: DataFrame, month_column: str = "file_month") -> DataFrame:
     """Profile of each month file: type and non-null count per column, and rows."""
     return column_profile(trips, group_by=month_column).select(
@@ -79,6 +95,11 @@ def run_zone_join_loss(spark: SparkSession, folder: str) -> DataFrame:
     return zone_join_loss(trips, zones_from_table(tables.taxi_zones(spark, folder)))
 
 
+def run_zone_loss_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    trips = conformed_union(tables.yellow_trips(spark, folder), tables.green_trips(spark, folder))
+    return zone_loss_by_month(trips, zones_from_table(tables.taxi_zones(spark, folder)))
+
+
 def run_distinct_dropoff_ids(spark: SparkSession, folder: str) -> DataFrame:
     return tables.yellow_trips(spark, folder).select("DOLocationID").distinct()
 
@@ -159,3 +180,12 @@ DISTINCT_DROPOFF_IDS_SQL = "SELECT DISTINCT DOLocationID FROM yellow_trips"
 DROPOFF_DATE_PARTITION_SIZES_SQL = """
 SELECT CAST(tpep_dropoff_datetime AS DATE) AS dropoff_date, COUNT(*) AS rows FROM yellow_trips GROUP BY 1
 """
+
+ZONE_LOSS_BY_MONTH_SQL = f"""
+WITH trips AS ({CONFORMED_TRIPS_SQL}),
+ids AS (SELECT DISTINCT CAST(LocationID AS BIGINT) AS id FROM taxi_zones WHERE LocationID IS NOT NULL)
+SELECT service, file_month, COUNT(*) AS rows,
+       COUNT(*) FILTER (WHERE pu_location_id IS NULL OR pu_location_id NOT IN (SELECT id FROM ids)) AS pickup_unmatched,
+       COUNT(*) FILTER (WHERE do_location_id IS NULL OR do_location_id NOT IN (SELECT id FROM ids)) AS dropoff_unmatched
+FROM trips GROUP BY 1, 2
+"""

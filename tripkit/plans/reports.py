@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripkit.functions.sums import as_fixed, exact_sum
-from tripkit.functions.timefns import in_time_range, month_label, month_start
+from tripkit.functions.timefns import in_time_range, month_label, month_start, wall_seconds
 from tripkit.operators.conform import conformed_trips, conformed_union
 from tripkit.operators.joins import join_zone
 from tripkit.plans.questions import DISTANCE_CAP, MONTH_WINDOW, TOP_K
@@ -203,6 +203,43 @@ def hourly_trip_counts(trips: DataFrame) -> DataFrame:
     )
 
 
+# Longest trip, in hours, that the duration profile treats as plausible.
+MAX_TRIP_HOURS = 24
+# Accuracy of the approximate quartiles: rank error at most 1/accuracy of the rows.
+QUARTILE_ACCURACY = 10_000
+
+
+def trip_duration_profile(trips: DataFrame, accuracy: int = QUARTILE_ACCURACY) -> DataFrame:
+    """Per service and pickup month: plausible trips and approximate quartiles.
+
+    A trip is plausible when both times are present, the drop-off is not
+    before the pickup, it lasts under a day, and its distance is present.
+    Durations are wall-clock minutes. The quartiles come from mergeable
+    sketches, combined map-side, so no group is ever gathered in one place.
+    """
+    minutes = (wall_seconds(F.col("dropoff_ts")) - wall_seconds(F.col("pickup_ts"))) / 60.0
+    plausible = trips.where(
+        F.col("pickup_ts").isNotNull()
+        & F.col("dropoff_ts").isNotNull()
+        & F.col("trip_distance").isNotNull()
+        & (minutes >= 0)
+        & (minutes < MAX_TRIP_HOURS * 60)
+    ).select("service", month_start(F.col("pickup_ts")).alias("pickup_month"), minutes.alias("_min"), "trip_distance")
+    quartiles = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
+    profiled = plausible.groupBy("service", "pickup_month").agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.percentile_approx("_min", quartiles, accuracy).alias("_d"),
+        F.percentile_approx("trip_distance", quartiles, accuracy).alias("_t"),
+    )
+    return profiled.select(
+        "service",
+        "pickup_month",
+        "trips",
+        *[F.col("_d")[i].alias(f"duration_min_p{q}") for i, q in enumerate((25, 50, 75))],
+        *[F.col("_t")[i].alias(f"distance_p{q}") for i, q in enumerate((25, 50, 75))],
+    )
+
+
 # --- runs over a folder of tables -------------------------------------------
 
 
@@ -250,6 +287,10 @@ def run_monthly_quality_summary(spark: SparkSession, folder: str) -> DataFrame:
     return monthly_quality_summary(_both(spark, folder))
 
 
+def run_trip_duration_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return trip_duration_profile(_both(spark, folder))
+
+
 def run_hourly_trip_counts(spark: SparkSession, folder: str) -> DataFrame:
     return hourly_trip_counts(_both(spark, folder))
 
