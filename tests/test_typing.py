@@ -6,7 +6,6 @@ import datetime as dt
 
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.sql import functions as F
 
 from tripkit.functions import casting
 from tripkit.operators.conform import MissingColumnError, conform_declared, conformed_trips
