@@ -46,3 +46,20 @@ def test_starter_models_three_checks_pass_one_fails(spark, tmp_path):
     }
     assert not passed(check_not_null(spark.table("first_model_t"), "id"))
     assert [tuple(r) for r in spark.table("second_model_t").collect()] == [(1,)]
+
+
+def test_duplicate_rows_match_plain_grouping_with_odd_values(spark):
+    rows = [
+        (1, 0.0, "a"), (1, -0.0, "a"),          # equal under grouping
+        (2, float("nan"), None), (2, float("nan"), None), (2, float("nan"), None),
+        (None, None, None), (None, None, None),
+        (3, 1.5, "x"), (3, 1.5, "y"), (4, None, "z"),
+    ] + [(9, 9.0, "hot")] * 50
+    df = spark.createDataFrame(rows, "a int, b double, c string")
+    plain = df.groupBy(*df.columns).count().where("count > 1")
+    got = sorted((tuple(r) for r in duplicate_rows(df).collect()), key=str)
+    want = sorted((tuple(r) for r in plain.collect()), key=str)
+    assert len(got) == 4 and [g[-1] for g in got] == [w[-1] for w in want]
+    assert [str(g) for g in got] == [str(w) for w in want]
+    fallback = sorted((tuple(r) for r in duplicate_rows(df, max_candidates=1).collect()), key=str)
+    assert [str(g) for g in fallback] == [str(w) for w in want]

@@ -1,15 +1,19 @@
 """Data checks. Each returns its violations; zero rows means the check passed.
 
 These are the uniqueness and not-null tests that the models declare, plus
-whole-row duplicate detection. All are single aggregates or filters: a key
-that holds a large share of the rows is combined map-side before the
-shuffle, so no task receives more than one partial row per key.
+whole-row duplicate detection. Aggregates combine map-side before the
+shuffle, so a key holding a large share of the rows costs one partial row
+per task. Duplicate detection first shuffles row hashes rather than rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, FloatType
+
+from tripkit.operators.joins import MAX_BROADCAST_ROWS
+from tripkit.session import checkpoint_dir
 
 
 def check_unique(df: DataFrame, columns: list[str] | str, count_name: str = "occurrences") -> DataFrame:
@@ -34,13 +38,46 @@ def check_not_null(df: DataFrame, column: str) -> DataFrame:
     return df.where(F.col(column).isNull())
 
 
-def duplicate_rows(df: DataFrame, count_name: str = "occurrences") -> DataFrame:
+def row_hash(df: DataFrame) -> Column:
+    """A 64-bit hash of every column of a row.
+
+    Floating zeros are normalised first (-0.0 to 0.0), so rows that grouping
+    treats as equal always hash alike; NULLs and NaNs hash consistently.
+    """
+    parts = []
+    for f in df.schema.fields:
+        c = F.col(f.name)
+        parts.append(c + F.lit(0.0).cast(f.dataType) if isinstance(f.dataType, (DoubleType, FloatType)) else c)
+    return F.xxhash64(*parts)
+
+
+def duplicate_rows(df: DataFrame, count_name: str = "occurrences", max_candidates: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Each distinct row occurring more than once, with how often it occurs.
 
-    Rows are equal when every column is equal, NULL equal to NULL.
+    Rows are equal when every column is equal, NULL equal to NULL. Two
+    passes keep the shuffle small: the first shuffles only one 64-bit hash
+    per row and keeps the hashes seen more than once (checkpointed in the
+    session's checkpoint folder); the second keeps the rows with such a hash
+    and groups those on their real values. Hash collisions can only add
+    candidates, so the result is exact. When the repeated hashes exceed
+    ``max_candidates`` the rows are grouped directly instead. The first
+    pass runs when this function is called.
     """
+    checkpoint_dir(df.sparkSession)
+    repeated = (
+        df.select(row_hash(df).alias("_row_hash"))
+        .groupBy("_row_hash")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") > 1)
+        .select("_row_hash")
+        .checkpoint(eager=True)
+    )
+    if repeated.limit(max_candidates + 1).count() <= max_candidates:
+        candidates = df.join(F.broadcast(repeated), row_hash(df) == repeated["_row_hash"], "left_semi")
+    else:
+        candidates = df
     return (
-        df.groupBy(*df.columns)
+        candidates.groupBy(*df.columns)
         .agg(F.count(F.lit(1)).alias(count_name))
         .where(F.col(count_name) > 1)
     )
