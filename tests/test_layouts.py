@@ -86,3 +86,27 @@ def test_projection_reads_only_named_columns(spark, tmp_path):
     df = spark.read.parquet(folder + "/yellow_tripdata_2024-01.parquet")
     plan = layouts.project(df, ["VendorID"])._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<VendorID:int>" in plan
+
+
+def test_a_hot_date_is_split_over_several_sorted_files(spark, tmp_path):
+    hot = dt.datetime(2024, 5, 5, 12, 0)
+    rows = [((i % 3) + 1, hot, hot + dt.timedelta(seconds=i), float(i % 7)) for i in range(30000)]
+    for day in range(1, 5):
+        t = dt.datetime(2024, 5, day, 8, 0)
+        rows += [(2, t, t + dt.timedelta(minutes=5), 1.0)] * 3
+    source = spark.createDataFrame(rows, SCHEMA)
+    saved = {k: spark.conf.get(k) for k in ("spark.sql.adaptive.advisoryPartitionSizeInBytes",)}
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
+    try:
+        location = str(tmp_path / "hot")
+        table = layouts.create_partitioned_table(spark, source, "hot_p", location)
+        assert table.count() == len(rows)
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
+    hot_files = glob.glob(f"{location}/dropoff_date=2024-05-05/*.parquet")
+    assert len(hot_files) > 1
+    assert sum(pq.read_metadata(f).num_rows for f in hot_files) == 30000
+    for path in hot_files:
+        vendors = pq.read_table(path, columns=["VendorID"]).column(0).to_pylist()
+        assert vendors == sorted(vendors)

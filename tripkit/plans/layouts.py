@@ -8,12 +8,14 @@ Three layouts hold the same trips:
 * a **partitioned** stored copy with one partition per drop-off date and the
   rows of each partition clustered by vendor.
 
-The partitioned copy is range-partitioned on (drop-off date, vendor,
-drop-off time) before the write. Each write task then holds a contiguous
-key range, so a date's folder gets a few files whose vendor ranges are
-disjoint and increasing, each sorted by vendor. The drop-off time in the
-range key lets a date (or a date and vendor) that holds a large share of
-all trips spread over several tasks instead of landing in one.
+The partitioned copy is written through a rebalance on the drop-off date:
+a date's rows go to one write task, which sorts them by vendor, so a date's
+folder holds one file ordered by vendor, whose row groups carry tight vendor
+statistics for readers to skip on. Adaptive execution sizes the write tasks
+from the real shuffle sizes: a date holding a large share of all trips is
+split over several tasks (each file still sorted by vendor) and small dates
+share a task, so no task writes an outsized file, and no sampling pass
+reads the input before the write.
 
 Filters on the drop-off date go to the partition column, so the planner
 reads only the folders in range.
@@ -109,11 +111,14 @@ def clustered_by_date(
     cluster_by: str = "VendorID",
     date_column: str = "dropoff_date",
 ) -> DataFrame:
-    """Rows laid out for a date-partitioned write, clustered by ``cluster_by``."""
+    """Rows laid out for a date-partitioned write, clustered by ``cluster_by``.
+
+    The rebalance keeps each date in as few tasks as its size allows; with
+    adaptive execution off it falls back to a plain hash repartition on the
+    date.
+    """
     dated = with_dropoff_date(source, timestamp, date_column)
-    return dated.repartitionByRange(
-        F.col(date_column).asc_nulls_first(), F.col(cluster_by).asc_nulls_first(), F.col(timestamp).asc_nulls_first()
-    ).sortWithinPartitions(date_column, cluster_by)
+    return dated.hint("rebalance", date_column).sortWithinPartitions(date_column, cluster_by)
 
 
 def create_partitioned_table(
