@@ -5,6 +5,8 @@ from __future__ import annotations
 import gzip
 import os
 
+import pyarrow.parquet as pq
+
 from tripkit.operators.ordinal import with_file_row_index
 
 
@@ -34,3 +36,21 @@ def test_positions_follow_file_order_across_splits(spark, tmp_path):
             assert got == want
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+
+
+def test_parquet_positions_come_from_the_reader(spark, tmp_path):
+    path = os.path.join(str(tmp_path), "rows.parquet")
+    # one file with several row groups, read in several splits
+    rows = [(i % 11, f"r{i % 11}") for i in range(20000)]
+    spark.createDataFrame(rows, "a int, b string").coalesce(1).write.option("parquet.block.size", 16384).parquet(path)
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16384")
+    try:
+        read = spark.read.parquet(path)
+        indexed = with_file_row_index(read)
+        assert "Exchange" not in indexed._jdf.queryExecution().executedPlan().toString()
+        got = sorted((r["index"], r["a"]) for r in indexed.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    stored = pq.read_table(path).column("a").to_pylist()
+    assert got == list(enumerate(stored))

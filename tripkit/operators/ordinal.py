@@ -8,6 +8,9 @@ the input size divided by the split size); a running sum over each file's
 splits gives their offsets, which are joined back to the rows. No row is
 moved to a single task and no window runs over the rows themselves.
 
+Parquet readers expose each row's position in its file directly
+(``_metadata.row_index``); for them no aggregate or join is needed at all.
+
 The input must be the DataFrame a file reader returned, before any other
 transformation, because the file and split of each row come from the
 reader's hidden ``_metadata`` column.
@@ -15,12 +18,24 @@ reader's hidden ``_metadata`` column.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def _reader_row_index(read: DataFrame, name: str) -> DataFrame | None:
+    """The reader's own per-file row index, when its format provides one."""
+    try:
+        return read.select(F.col("_metadata.row_index").cast("bigint").alias(name), *read.columns)
+    except AnalysisException:
+        return None
+
+
 def with_file_row_index(read: DataFrame, name: str = "index") -> DataFrame:
     """``read`` with a leading column ``name``: each row's 0-based position in its file."""
+    direct = _reader_row_index(read, name)
+    if direct is not None:
+        return direct
     columns = read.columns
     rows = read.select(
         "*",
