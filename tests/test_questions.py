@@ -1,4 +1,4 @@
-"""The analytical questions against their reference SQL and hand-built edge rows."""
+"""The analytical questions against their result SQL and hand-built edge rows."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Reports and data-quality queries against their reference SQL."""
+"""Reports and data-quality queries against their result SQL."""
 
 from __future__ import annotations
 

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from tripkit.functions.timefns import date_between
 
-# The original names and parameters.
+# Default names and parameters.
 EXTERNAL_PATTERN = "yellow_tripdata_2024-*"
 DROPOFF_RANGE = ("2024-03-01", "2024-03-15")
 LOCATION_COLUMNS = ("PULocationID", "DOLocationID")

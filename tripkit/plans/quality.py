@@ -111,7 +111,7 @@ def run_dropoff_date_partition_sizes(spark: SparkSession, folder: str) -> DataFr
     )
 
 
-# --- reference SQL -----------------------------------------------------------
+# --- result SQL --------------------------------------------------------------
 
 # Columns of the yellow trip files and their stored types.
 YELLOW_FILE_COLUMNS = [

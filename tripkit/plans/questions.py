@@ -1,9 +1,9 @@
 """The analytical questions asked of the loaded trip tables.
 
 Each question is a function of DataFrames (conformed trips, and the zone
-lookup where it needs names) with the original constants as default
+lookup where it needs names) with its usual constants as default
 parameters, plus a ``run_*`` form that reads a folder of tables. Each has
-reference SQL (DuckDB, over the raw tables) that states what it returns.
+result SQL (DuckDB, over the raw tables) that states what it returns.
 
 Plans, briefly:
 
@@ -29,7 +29,7 @@ from tripkit.plans.sql_fragments import ZONES_AS_LOADED_SQL, conformed_sql, exac
 from tripkit.sources import tables
 from tripkit.sources.zones import zones_from_table
 
-# The original parameters of the questions.
+# Default parameters of the questions.
 MONTH_WINDOW = ("2025-11-01", "2025-12-01")
 SHORT_TRIP_MILES = 1.0
 DISTANCE_CAP = 100.0
@@ -146,7 +146,7 @@ def run_green_year_count(spark: SparkSession, folder: str) -> DataFrame:
     return year_count(_green(spark, folder))
 
 
-# --- reference SQL -----------------------------------------------------------
+# --- result SQL --------------------------------------------------------------
 
 SHORT_TRIP_COUNT_SQL = """
 SELECT COUNT(*) AS trips FROM green_trips

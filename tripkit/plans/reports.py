@@ -1,8 +1,9 @@
 """Trip reports over both services and over the zone lookup.
 
-These widen the original questions: daily and monthly summaries of both
-services, per-zone revenue over every day, zone pairs, boroughs, payment
-types and vendors. Every report is one aggregate with map-side partial
+These widen the questions of :mod:`tripkit.plans.questions`: daily,
+monthly and hourly summaries of both services, per-zone revenue over every
+day, zone pairs, boroughs, payment types, vendors, per-month dirt counts
+and duration quartiles. Every report is one aggregate with map-side partial
 aggregation, so a pickup zone or a date that holds a large share of the
 trips costs one partial row per task. Reports that name zones aggregate per
 zone id first and join the lookup only to that result.
@@ -339,7 +340,7 @@ def run_tip_totals_by_dropoff_zone(spark: SparkSession, folder: str) -> DataFram
     return tip_totals_by_dropoff_zone(_green(spark, folder), _zones(spark, folder))
 
 
-# --- reference SQL -----------------------------------------------------------
+# --- result SQL --------------------------------------------------------------
 
 _BOTH = f"WITH trips AS ({CONFORMED_TRIPS_SQL})"
 _YELLOW = f"WITH trips AS ({conformed_sql('yellow')})"

@@ -1,6 +1,6 @@
-"""SQL fragments shared by the reference SQL of several queries.
+"""SQL fragments shared by the result SQL of several queries.
 
-The reference SQL states, in DuckDB's dialect over the raw tables, what a
+The result SQL states, in DuckDB's dialect over the raw tables, what a
 query returns; tests compare each Spark query with it. These fragments
 spell out the typing rules once.
 """

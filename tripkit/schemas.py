@@ -109,8 +109,8 @@ ZONE_COLUMNS = ["LocationID", "Borough", "Zone", "service_zone"]
 
 # Tokens that the zone lookup reader (and the CSV trip loader, for its typed
 # columns) treats as a missing value when a field equals one of them exactly
-# and case-sensitively. These are the default missing-value markers of the
-# pandas CSV reader that the original loaders used.
+# and case-sensitively. These are the pandas CSV reader's default
+# missing-value markers, so files prepared for pandas load alike.
 MISSING_VALUE_TOKENS = (
     "",
     "N/A",
