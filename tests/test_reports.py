@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from conftest import assert_same_rows, duck
 
+from tripkit.plans import models as m
 from tripkit.plans import quality as qa
 from tripkit.plans import reports as r
 
@@ -36,6 +37,7 @@ CASES = [
     (qa.run_zone_join_loss, qa.ZONE_JOIN_LOSS_SQL, False),
     (qa.run_distinct_dropoff_ids, qa.DISTINCT_DROPOFF_IDS_SQL, False),
     (qa.run_zone_loss_by_month, qa.ZONE_LOSS_BY_MONTH_SQL, False),
+    (m.run_declared_checks, m.DECLARED_CHECKS_SQL, False),
     (qa.run_dropoff_date_partition_sizes, qa.DROPOFF_DATE_PARTITION_SIZES_SQL, False),
 ]
 

@@ -6,6 +6,10 @@ model reads an earlier one by name with ``spark.table``, so models simply
 run in program order. :func:`run_checks` evaluates declared uniqueness and
 not-null checks and reports, per check, how many violations it found.
 
+:func:`run_declared_checks` applies the pattern to the trip tables: the
+zone lookup and the conformed yellow trips as models, a 2024 model built on
+the trips model by name, and unique and not-null checks on their keys.
+
 The two starter models are the smallest example of the pattern: the first
 is the rows ``1`` and ``NULL`` stored as a table, the second its ``id = 1``
 subset exposed as a view. Their declared checks are ``unique`` and
@@ -18,7 +22,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripkit.schemas import MISSING_VALUE_TOKENS
+
+from tripkit.functions.timefns import in_year
 from tripkit.operators.checks import check_not_null, check_unique
+from tripkit.operators.conform import conformed_trips
+from tripkit.sources import tables
+from tripkit.sources.zones import zones_from_table
 
 TABLE = "table"
 VIEW = "view"
@@ -93,3 +103,49 @@ def build_starter_models(
         spark,
         [(first, "id", "unique"), (first, "id", "not_null"), (second, "id", "unique"), (second, "id", "not_null")],
     )
+
+
+# Declared checks of the trip models: (model, column, test).
+TRIP_MODEL_CHECKS = [
+    ("zone_lookup_model", "LocationID", "unique"),
+    ("zone_lookup_model", "LocationID", "not_null"),
+    ("zone_lookup_model", "Zone", "not_null"),
+    ("yellow_trip_model", "vendor_id", "not_null"),
+    ("yellow_trip_model", "pickup_ts", "not_null"),
+    ("yellow_trips_2024_model", "dropoff_ts", "not_null"),
+]
+
+
+def build_trip_models(spark: SparkSession, folder: str) -> None:
+    """The trip models, built in order: the zone lookup as loaded, the
+    conformed yellow trips, and the 2024 trips built on the latter by name."""
+    materialize(spark, zones_from_table(tables.taxi_zones(spark, folder)), "zone_lookup_model", VIEW)
+    materialize(spark, conformed_trips(tables.yellow_trips(spark, folder), "yellow"), "yellow_trip_model", VIEW)
+    yearly = spark.table("yellow_trip_model").where(in_year(F.col("pickup_ts"), 2024))
+    materialize(spark, yearly, "yellow_trips_2024_model", VIEW)
+
+
+def run_declared_checks(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the trip models over a folder of tables and run their declared checks."""
+    build_trip_models(spark, folder)
+    return run_checks(spark, TRIP_MODEL_CHECKS)
+
+
+DECLARED_CHECKS_SQL = """
+WITH zones AS (SELECT LocationID,
+                      CASE WHEN Zone IN ({tokens}) THEN NULL ELSE Zone END AS Zone FROM taxi_zones),
+results AS (
+  SELECT 'zone_lookup_model' AS model, 'LocationID' AS "column", 'unique' AS test,
+         (SELECT COUNT(*) FROM (SELECT LocationID FROM zones WHERE LocationID IS NOT NULL
+                                GROUP BY 1 HAVING COUNT(*) > 1)) AS failures
+  UNION ALL SELECT 'zone_lookup_model', 'LocationID', 'not_null', (SELECT COUNT(*) FROM zones WHERE LocationID IS NULL)
+  UNION ALL SELECT 'zone_lookup_model', 'Zone', 'not_null', (SELECT COUNT(*) FROM zones WHERE Zone IS NULL)
+  UNION ALL SELECT 'yellow_trip_model', 'vendor_id', 'not_null', (SELECT COUNT(*) FROM yellow_trips WHERE VendorID IS NULL)
+  UNION ALL SELECT 'yellow_trip_model', 'pickup_ts', 'not_null',
+         (SELECT COUNT(*) FROM yellow_trips WHERE tpep_pickup_datetime IS NULL)
+  UNION ALL SELECT 'yellow_trips_2024_model', 'dropoff_ts', 'not_null',
+         (SELECT COUNT(*) FROM yellow_trips WHERE tpep_pickup_datetime >= TIMESTAMP '2024-01-01 00:00:00'
+            AND tpep_pickup_datetime < TIMESTAMP '2025-01-01 00:00:00' AND tpep_dropoff_datetime IS NULL)
+)
+SELECT model, "column", test, failures, failures = 0 AS passed FROM results
+""".replace("{tokens}", ", ".join("'" + t.replace("'", "''") + "'" for t in MISSING_VALUE_TOKENS))
