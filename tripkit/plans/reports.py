@@ -204,6 +204,26 @@ def hourly_trip_counts(trips: DataFrame) -> DataFrame:
     )
 
 
+def service_zone_share(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """Per pickup zone and pickup month: yellow and green trips, and the green share.
+
+    Trips are counted per zone id, month and service first; the lookup is
+    joined to those counts (an id listed twice counts once per listing).
+    """
+    month = month_start(F.col("pickup_ts")).alias("pickup_month")
+    per_id = trips.groupBy("pu_location_id", month).agg(
+        F.count(F.when(F.col("service") == "yellow", 1)).alias("_y"),
+        F.count(F.when(F.col("service") == "green", 1)).alias("_g"),
+    )
+    named = join_zone(per_id, zones, "pu_location_id", {"Zone": "zone"})
+    counted = named.groupBy("pu_location_id", "zone", "pickup_month").agg(
+        F.sum("_y").alias("yellow_trips"), F.sum("_g").alias("green_trips")
+    )
+    return counted.withColumn(
+        "green_share", F.col("green_trips") / (F.col("yellow_trips") + F.col("green_trips"))
+    )
+
+
 # Longest trip, in hours, that the duration profile treats as plausible.
 MAX_TRIP_HOURS = 24
 # Accuracy of the approximate quartiles: rank error at most 1/accuracy of the rows.
@@ -292,6 +312,10 @@ def run_trip_duration_profile(spark: SparkSession, folder: str) -> DataFrame:
     return trip_duration_profile(_both(spark, folder))
 
 
+def run_yellow_green_zone_share(spark: SparkSession, folder: str) -> DataFrame:
+    return service_zone_share(_both(spark, folder), _zones(spark, folder))
+
+
 def run_hourly_trip_counts(spark: SparkSession, folder: str) -> DataFrame:
     return hourly_trip_counts(_both(spark, folder))
 
@@ -455,3 +479,14 @@ SELECT service, CAST(hour(pickup_ts) AS INTEGER) AS pickup_hour, COUNT(*) AS tri
        {exact_sum_sql('total_amount')} AS total_amount
 FROM trips GROUP BY 1, 2
 """
+
+YELLOW_GREEN_ZONE_SHARE_SQL = f"""WITH trips AS ({CONFORMED_TRIPS_SQL}), zones AS ({ZONES_AS_LOADED_SQL}),
+counted AS (
+  SELECT t.pu_location_id, z.Zone AS zone, CAST(date_trunc('month', t.pickup_ts) AS DATE) AS pickup_month,
+         COUNT(*) FILTER (WHERE t.service = 'yellow') AS yellow_trips,
+         COUNT(*) FILTER (WHERE t.service = 'green') AS green_trips
+  FROM trips t JOIN zones z ON t.pu_location_id = z.LocationID
+  GROUP BY 1, 2, 3
+)
+SELECT *, CAST(green_trips AS DOUBLE) / (yellow_trips + green_trips) AS green_share FROM counted
+"""
