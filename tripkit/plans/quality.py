@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tripkit.operators.checks import check_not_null, check_unique, duplicate_rows
 from tripkit.operators.conform import conformed_trips, conformed_union
-from tripkit.operators.joins import flag_listed
+from tripkit.operators.joins import broadcast_if_bounded, flag_listed
 from tripkit.operators.profile import column_profile
 from tripkit.plans.sql_fragments import CONFORMED_TRIPS_SQL, ZONES_AS_LOADED_SQL
 from tripkit.sources import tables
@@ -58,6 +58,51 @@ def zone_loss_by_month(trips: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
+# How many interquartile ranges beyond the quartiles a fare per mile must lie
+# to count as an outlier, and the sketch accuracy of the quartiles.
+OUTLIER_FENCE = 3.0
+OUTLIER_ACCURACY = 10_000
+
+
+def fare_per_mile_outliers(
+    trips: DataFrame, fence: float = OUTLIER_FENCE, accuracy: int = OUTLIER_ACCURACY
+) -> DataFrame:
+    """Trips whose fare per mile lies far outside the typical range of their zone pair.
+
+    Over trips with a positive distance and fare, each (pickup, drop-off)
+    pair gets approximate quartiles of fare per mile from mergeable sketches
+    (combined map-side, so a pair holding a large share of the trips is never
+    gathered in one task). A trip is an outlier when its fare per mile lies
+    more than ``fence`` interquartile ranges below the first or above the
+    third quartile. The per-pair table is bounded by the number of zone
+    pairs and joins back as a size-checked broadcast.
+    """
+    priced = trips.where((F.col("trip_distance") > 0) & (F.col("fare_amount") > 0)).withColumn(
+        "fare_per_mile", F.col("fare_amount") / F.col("trip_distance")
+    )
+    quartiles = F.percentile_approx("fare_per_mile", F.array(F.lit(0.25), F.lit(0.75)), accuracy)
+    per_pair = (
+        priced.groupBy("pu_location_id", "do_location_id")
+        .agg(quartiles.alias("_q"))
+        .select(
+            F.col("pu_location_id").alias("_pu"),
+            F.col("do_location_id").alias("_do"),
+            F.col("_q")[0].alias("pair_q1"),
+            F.col("_q")[1].alias("pair_q3"),
+        )
+    )
+    joined = priced.join(
+        broadcast_if_bounded(per_pair),
+        F.col("pu_location_id").eqNullSafe(F.col("_pu")) & F.col("do_location_id").eqNullSafe(F.col("_do")),
+        "inner",
+    ).drop("_pu", "_do")
+    spread = F.col("pair_q3") - F.col("pair_q1")
+    outside = (F.col("fare_per_mile") < F.col("pair_q1") - fence * spread) | (
+        F.col("fare_per_mile") > F.col("pair_q3") + fence * spread
+    )
+    return joined.where(outside)
+
+
 def monthly_column_profile(trips: DataFrame, month_column: str = "file_month") -> DataFrame:
     """Profile of each month file: type and non-null count per column, and rows."""
     return column_profile(trips, group_by=month_column).select(
@@ -100,6 +145,11 @@ def run_zone_loss_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return zone_loss_by_month(trips, zones_from_table(tables.taxi_zones(spark, folder)))
 
 
+def run_fare_per_mile_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    trips = conformed_union(tables.yellow_trips(spark, folder), tables.green_trips(spark, folder))
+    return fare_per_mile_outliers(trips)
+
+
 def run_distinct_dropoff_ids(spark: SparkSession, folder: str) -> DataFrame:
     return tables.yellow_trips(spark, folder).select("DOLocationID").distinct()
 
