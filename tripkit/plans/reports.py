@@ -224,6 +224,24 @@ def service_zone_share(trips: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
+def zone_hour_demand(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """Per pickup zone and hour of the week: trips and average trips per week.
+
+    ``hour_of_week`` runs from 0 (Monday 00:00-01:00) to 167; the average
+    divides by the number of calendar weeks (Monday to Sunday) that hold any
+    pickup, a single number from one aggregate. Trips are counted per zone id
+    first; the lookup joins those counts.
+    """
+    dated = trips.where(F.col("pickup_ts").isNotNull())
+    week = F.date_trunc("week", F.col("pickup_ts"))
+    weeks = dated.agg(F.countDistinct(week).alias("weeks")).first()["weeks"]
+    hour_of_week = ((F.dayofweek("pickup_ts") + 5) % 7) * 24 + F.hour("pickup_ts")
+    per_id = dated.groupBy("pu_location_id", hour_of_week.alias("hour_of_week")).agg(F.count(F.lit(1)).alias("_n"))
+    named = join_zone(per_id, zones, "pu_location_id", {"Zone": "zone"})
+    counted = named.groupBy("pu_location_id", "zone", "hour_of_week").agg(F.sum("_n").alias("trips"))
+    return counted.withColumn("trips_per_week", F.col("trips") / F.lit(float(weeks or 1)))
+
+
 # Longest trip, in hours, that the duration profile treats as plausible.
 MAX_TRIP_HOURS = 24
 # Accuracy of the approximate quartiles: rank error at most 1/accuracy of the rows.
@@ -316,6 +334,10 @@ def run_yellow_green_zone_share(spark: SparkSession, folder: str) -> DataFrame:
     return service_zone_share(_both(spark, folder), _zones(spark, folder))
 
 
+def run_zone_hour_demand(spark: SparkSession, folder: str) -> DataFrame:
+    return zone_hour_demand(_both(spark, folder), _zones(spark, folder))
+
+
 def run_hourly_trip_counts(spark: SparkSession, folder: str) -> DataFrame:
     return hourly_trip_counts(_both(spark, folder))
 
@@ -490,3 +512,16 @@ counted AS (
 )
 SELECT *, CAST(green_trips AS DOUBLE) / (yellow_trips + green_trips) AS green_share FROM counted
 """
+
+ZONE_HOUR_DEMAND_SQL = f"""WITH trips AS ({CONFORMED_TRIPS_SQL}), zones AS ({ZONES_AS_LOADED_SQL}),
+weeks AS (SELECT COUNT(DISTINCT date_trunc('week', pickup_ts)) AS n FROM trips WHERE pickup_ts IS NOT NULL),
+counted AS (
+  SELECT t.pu_location_id, z.Zone AS zone,
+         CAST(((dayofweek(t.pickup_ts) + 6) % 7) * 24 + hour(t.pickup_ts) AS INTEGER) AS hour_of_week,
+         COUNT(*) AS trips
+  FROM trips t JOIN zones z ON t.pu_location_id = z.LocationID
+  WHERE t.pickup_ts IS NOT NULL
+  GROUP BY 1, 2, 3
+)
+SELECT c.*, CAST(c.trips AS DOUBLE) / (SELECT n FROM weeks) AS trips_per_week FROM counted c
+"""
