@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tripkit.operators.checks import check_not_null, check_unique, duplicate_rows
 from tripkit.operators.conform import conformed_trips, conformed_union
-from tripkit.operators.joins import broadcast_if_bounded, flag_listed
+from tripkit.operators.joins import broadcast_if_bounded, flag_listed, is_bounded
 from tripkit.operators.profile import column_profile
 from tripkit.plans.sql_fragments import CONFORMED_TRIPS_SQL, ZONES_AS_LOADED_SQL
 from tripkit.sources import tables
@@ -26,8 +26,9 @@ def zone_join_loss(trips: DataFrame, zones: DataFrame) -> DataFrame:
     id twice does not change the count.
     """
     ids = trips.select("pu_location_id", "do_location_id")
-    flagged = flag_listed(ids, zones, "pu_location_id", "_pu_listed")
-    flagged = flag_listed(flagged, zones, "do_location_id", "_do_listed")
+    small = is_bounded(zones)
+    flagged = flag_listed(ids, zones, "pu_location_id", "_pu_listed", small)
+    flagged = flag_listed(flagged, zones, "do_location_id", "_do_listed", small)
     counts = flagged.agg(
         F.count(F.when(F.col("_pu_listed").isNull(), 1)).alias("pickup"),
         F.count(F.when(F.col("_do_listed").isNull(), 1)).alias("dropoff"),
@@ -49,8 +50,9 @@ def zone_loss_by_month(trips: DataFrame, zones: DataFrame) -> DataFrame:
     as unmatched.
     """
     ids = trips.select("service", "file_month", "pu_location_id", "do_location_id")
-    flagged = flag_listed(ids, zones, "pu_location_id", "_pu_listed")
-    flagged = flag_listed(flagged, zones, "do_location_id", "_do_listed")
+    small = is_bounded(zones)
+    flagged = flag_listed(ids, zones, "pu_location_id", "_pu_listed", small)
+    flagged = flag_listed(flagged, zones, "do_location_id", "_do_listed", small)
     return flagged.groupBy("service", "file_month").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count(F.when(F.col("_pu_listed").isNull(), 1)).alias("pickup_unmatched"),

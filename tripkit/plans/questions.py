@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tripkit.functions.sums import as_fixed, exact_sum
 from tripkit.functions.timefns import in_time_range, in_year, on_date
 from tripkit.operators.conform import conformed_trips
-from tripkit.operators.joins import join_zone
+from tripkit.operators.joins import is_bounded, join_zone
 from tripkit.plans.sql_fragments import ZONES_AS_LOADED_SQL, conformed_sql, exact_sum_sql
 from tripkit.sources import tables
 from tripkit.sources.zones import zones_from_table
@@ -98,8 +98,9 @@ def tips_by_dropoff_zone(
     picked = trips.where(
         in_time_range(F.col("pickup_ts"), start, end) & (F.col("pu_location_id") == pickup_id)
     ).select("pu_location_id", "do_location_id", "tip_amount")
-    from_listed = join_zone(picked, zones.where(F.col("LocationID") == pickup_id), "pu_location_id")
-    named = join_zone(from_listed, zones, "do_location_id", {"Zone": "zone"})
+    small = is_bounded(zones)
+    from_listed = join_zone(picked, zones.where(F.col("LocationID") == pickup_id), "pu_location_id", bounded=small)
+    named = join_zone(from_listed, zones, "do_location_id", {"Zone": "zone"}, bounded=small)
     return named.select("pu_location_id", "do_location_id", "zone", "tip_amount").orderBy(
         F.desc_nulls_first("tip_amount"), "do_location_id", F.asc_nulls_first("zone")
     )

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tripkit.functions.sums import as_fixed, exact_sum
 from tripkit.functions.timefns import in_time_range, month_label, month_start, wall_seconds
 from tripkit.operators.conform import conformed_trips, conformed_union
-from tripkit.operators.joins import join_zone
+from tripkit.operators.joins import is_bounded, join_zone
 from tripkit.plans.questions import DISTANCE_CAP, MONTH_WINDOW, TOP_K
 from tripkit.plans.sql_fragments import (
     CONFORMED_TRIPS_SQL,
@@ -122,8 +122,9 @@ def zone_daily_revenue(trips: DataFrame, zones: DataFrame) -> DataFrame:
 def zone_pair_trips(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Trips per pickup zone and drop-off zone pair, with both zone names."""
     per_pair = trips.groupBy("pu_location_id", "do_location_id").agg(F.count(F.lit(1)).alias("_n"))
-    named = join_zone(per_pair, zones, "pu_location_id", {"Zone": "pu_zone"})
-    named = join_zone(named, zones, "do_location_id", {"Zone": "do_zone"})
+    small = is_bounded(zones)
+    named = join_zone(per_pair, zones, "pu_location_id", {"Zone": "pu_zone"}, bounded=small)
+    named = join_zone(named, zones, "do_location_id", {"Zone": "do_zone"}, bounded=small)
     return named.groupBy("pu_location_id", "pu_zone", "do_location_id", "do_zone").agg(
         F.sum("_n").alias("trips")
     )
@@ -165,8 +166,9 @@ def tip_totals_by_dropoff_zone(
         .groupBy("pu_location_id", "do_location_id")
         .agg(F.count(F.lit(1)).alias("_n"), F.sum(as_fixed(F.col("tip_amount"))).alias("_sum"))
     )
-    listed = join_zone(per_pair, zones, "pu_location_id")
-    named = join_zone(listed, zones, "do_location_id", {"Zone": "zone"})
+    small = is_bounded(zones)
+    listed = join_zone(per_pair, zones, "pu_location_id", bounded=small)
+    named = join_zone(listed, zones, "do_location_id", {"Zone": "zone"}, bounded=small)
     return named.groupBy("do_location_id", "zone").agg(
         F.sum("_n").alias("trips"), F.sum("_sum").cast("double").alias("tip_amount")
     )
