@@ -31,6 +31,7 @@ CASES = [
     (r.run_hourly_trip_counts, r.HOURLY_TRIP_COUNTS_SQL, False),
     (r.run_yellow_green_zone_share, r.YELLOW_GREEN_ZONE_SHARE_SQL, False),
     (r.run_zone_hour_demand, r.ZONE_HOUR_DEMAND_SQL, False),
+    (r.run_tip_rate_by_payment_hour, r.TIP_RATE_BY_PAYMENT_HOUR_SQL, False),
     (qa.run_check_unique_zone_ids, qa.CHECK_UNIQUE_ZONE_IDS_SQL, False),
     (qa.run_check_not_null_trip_fields, qa.CHECK_NOT_NULL_TRIP_FIELDS_SQL, False),
     (qa.run_check_not_null_zone_names, qa.CHECK_NOT_NULL_ZONE_NAMES_SQL, False),

@@ -244,6 +244,32 @@ def zone_hour_demand(trips: DataFrame, zones: DataFrame) -> DataFrame:
     return counted.withColumn("trips_per_week", F.col("trips") / F.lit(float(weeks or 1)))
 
 
+def tip_rate_by_payment_hour(trips: DataFrame) -> DataFrame:
+    """Per service, payment type and pickup hour: how often and how much riders tip.
+
+    ``tipped_share`` is the share of trips with a positive tip; ``tip_to_fare``
+    the exact summed tip over the exact summed fare (NULL when the fares sum
+    to zero or are all missing).
+    """
+    summed = trips.groupBy("service", "payment_type", F.hour("pickup_ts").alias("pickup_hour")).agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.count(F.when(F.col("tip_amount") > 0, 1)).alias("tipped_trips"),
+        F.sum(as_fixed(F.col("tip_amount"))).alias("_tips"),
+        F.sum(as_fixed(F.col("fare_amount"))).alias("_fares"),
+    )
+    return summed.select(
+        "service",
+        "payment_type",
+        "pickup_hour",
+        "trips",
+        "tipped_trips",
+        (F.col("tipped_trips") / F.col("trips")).alias("tipped_share"),
+        F.col("_tips").cast("double").alias("tip_amount"),
+        F.col("_fares").cast("double").alias("fare_amount"),
+        F.when(F.col("_fares") != 0, F.col("_tips").cast("double") / F.col("_fares").cast("double")).alias("tip_to_fare"),
+    )
+
+
 # Longest trip, in hours, that the duration profile treats as plausible.
 MAX_TRIP_HOURS = 24
 # Accuracy of the approximate quartiles: rank error at most 1/accuracy of the rows.
@@ -340,6 +366,10 @@ def run_zone_hour_demand(spark: SparkSession, folder: str) -> DataFrame:
     return zone_hour_demand(_both(spark, folder), _zones(spark, folder))
 
 
+def run_tip_rate_by_payment_hour(spark: SparkSession, folder: str) -> DataFrame:
+    return tip_rate_by_payment_hour(_both(spark, folder))
+
+
 def run_hourly_trip_counts(spark: SparkSession, folder: str) -> DataFrame:
     return hourly_trip_counts(_both(spark, folder))
 
@@ -527,3 +557,17 @@ counted AS (
 )
 SELECT c.*, CAST(c.trips AS DOUBLE) / (SELECT n FROM weeks) AS trips_per_week FROM counted c
 """
+
+TIP_RATE_BY_PAYMENT_HOUR_SQL = f"""WITH trips AS ({CONFORMED_TRIPS_SQL}),
+summed AS (
+  SELECT service, payment_type, CAST(hour(pickup_ts) AS INTEGER) AS pickup_hour, COUNT(*) AS trips,
+         COUNT(*) FILTER (WHERE tip_amount > 0) AS tipped_trips,
+         {exact_sum_sql('tip_amount')} AS tip_amount,
+         {exact_sum_sql('fare_amount')} AS fare_amount
+  FROM trips GROUP BY 1, 2, 3
+)
+SELECT service, payment_type, pickup_hour, trips, tipped_trips,
+       CAST(tipped_trips AS DOUBLE) / trips AS tipped_share, tip_amount, fare_amount,
+       CASE WHEN fare_amount <> 0 THEN tip_amount / fare_amount END AS tip_to_fare
+FROM summed
+"""
