@@ -1,0 +1,18 @@
+"""Intermediate tables in the session's shared folder."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from tripkit.session import scratch_path
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write a frame to the shared folder and read it back.
+
+    Later steps then start from files that outlive a lost executor, and the
+    planner knows their size.
+    """
+    path = scratch_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
