@@ -4,14 +4,10 @@ Documents are sets of word shingles. Texts with the same set are joined first, s
 that copies cost one comparison however many there are. Each remaining document
 then descends several independent trees: at every node it follows a few minwise
 tokens of its set, and documents that choose the same token meet in the same
-child. Similar documents keep meeting, others part. A node is finished
-
-* when all its documents are already known to be connected,
-* or when only a few of them stand outside its largest connected group: these
-  are compared with all others of the node;
-
-any other node compares its documents with a few of its own and branches again.
-Sketches sort out hopeless pairs; every link is confirmed on the full sets.
+child. Similar documents keep meeting, others part. Small nodes are compared
+exhaustively, by sketches; a node that stays wide after a few levels is compared
+in blocks. Documents whose sketches are close form clumps, and within each clump
+the full sets decide which documents are linked.
 """
 
 from __future__ import annotations
@@ -27,17 +23,18 @@ from pyspark.sql import functions as F
 from tripkit.llm import wordcodes
 from tripkit.llm.components import connected_components
 from tripkit.llm.storage import stored
+from tripkit.llm.tiles import forest, runs, tiled
 
 #: Minwise tokens kept per document.
 TOKENS = 64
 #: Tokens that a document follows at each node.
 BRANCHES = 2
-#: Documents outside a node's largest group that are compared with the whole node.
-OUTSIDERS = 16
-#: Documents that all others of a wider node are compared with.
-PIVOTS = 4
-#: Levels after which a node is compared in full, whatever its size.
-LEVELS = 30
+#: Documents up to which a node is compared as a whole.
+NODE = 2000
+#: Levels below the first at which wider nodes branch.
+LEVELS = 3
+#: Documents whose full sets are compared at once.
+CLUMP = 1000
 
 _FACTORS = wordcodes.mix(np.arange(1, TOKENS + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -68,8 +65,9 @@ def near_duplicates(
         .select("id", "tokens"),
         "tokens",
     )
-    links = _links(tokens, lambda ids: _sets(rows.join(ids, "id", "left_semi"), width), percent, recall)
-    grouped = connected_components(links).withColumnsRenamed({"id": "class_id"})
+    clumps = connected_components(_close(tokens, percent / 100, recall))
+    sets = _sets(rows.join(clumps.select("id"), "id", "left_semi"), width).join(clumps, "id")
+    grouped = connected_components(_linked(stored(sets, "sets"), percent)).withColumnRenamed("id", "class_id")
     component = classes.join(grouped, "class_id", "left").select(
         "content", F.coalesce("component", "class_id").alias("component")
     )
@@ -127,40 +125,99 @@ def _sets(rows: DataFrame, width: int) -> DataFrame:
     return rows.mapInArrow(shingle, "id long, shingles array<long>")
 
 
-def _links(tokens: DataFrame, sets_of, percent: int, recall: float) -> DataFrame:
-    """Enough confirmed links between documents to connect every group."""
-    spark = tokens.sparkSession
-    links = spark.createDataFrame([], "a long, b long")
-    groups = spark.createDataFrame([], "id long, component long")
-    nodes = _together(_roots(tokens, _trees(percent / 100, recall)))
-    for level in range(LEVELS + 1):
-        nodes = stored(nodes, "nodes")
+def _close(tokens: DataFrame, similarity: float, recall: float) -> DataFrame:
+    """Links that connect all documents whose sketches may belong to similar sets.
+
+    Sketches of sets at the threshold fall below the bound used here, five
+    standard errors lower, about once in a million pairs.
+    """
+    least = math.floor(TOKENS * similarity - 5 * math.sqrt(TOKENS * similarity * (1 - similarity)))
+
+    def compare(tile: pa.Table) -> pa.Table:
+        tile = tile.combine_chunks()
+        node, ids, block, across = (tile[c].to_numpy() for c in ("node", "id", "block", "across"))
+        sketch = tile["tokens"].combine_chunks().flatten().to_numpy().reshape(-1, TOKENS)
+        order, found = runs(node)
+        links = []
+        for begin, end in found:
+            rows = order[begin:end]
+            a, b = [], []
+            for k in range(0, len(rows), 64):
+                some = rows[k : k + 64]
+                same = np.zeros((len(some), len(rows)), np.uint8)
+                for t in range(TOKENS):
+                    same += sketch[some, t][:, None] == sketch[rows, t]
+                near = same >= least
+                if across[rows[0]]:
+                    near &= block[some][:, None] != block[rows]
+                i, j = np.nonzero(near)
+                a.append(i + k)
+                b.append(j)
+            root = forest(len(rows), np.concatenate(a), np.concatenate(b))
+            moved = np.flatnonzero(root != np.arange(len(rows)))
+            links.append((ids[rows[moved]], ids[rows[root[moved]]]))
+        return _as_links(links)
+
+    nodes = stored(_together(_roots(tokens, _trees(similarity, recall))), "nodes")
+    ready = None
+    for _ in range(LEVELS):
+        wide = nodes.groupBy("node").agg(F.count("*").alias("n")).where(f"n > {NODE}").select("node")
+        below = stored(_together(_children(nodes.join(wide, "node", "left_semi"), tokens)), "nodes")
+        narrow = nodes.join(wide, "node", "left_anti")
+        ready = ready.union(narrow) if ready else narrow
+        nodes = below
         if nodes.isEmpty():
             break
-        members = nodes.join(groups, "id", "left").select("node", "id", F.coalesce("component", "id").alias("component"))
-        largest = (
-            members.groupBy("node", "component").agg(F.count("*").alias("n"))
-            .groupBy("node").agg(F.sum("n").alias("size"), F.max(F.struct("n", "component")).alias("top"))
-            .where("size > top.n")
-            .select("node", F.expr(f"size - top.n > {OUTSIDERS if level < LEVELS else 1 << 62}").alias("wide"),
-                    F.col("top.component").alias("main"))
-        )
-        members = stored(members.join(largest, "node"), "members")
-        narrow = members.where("NOT wide")
-        few = narrow.where("component <> main").select("node", F.col("id").alias("b"), F.col("component").alias("other"))
-        pairs = narrow.join(few, "node").where("component <> other").select(F.col("id").alias("a"), "b")
-        nodes = members.where("wide").select("node", "id", "component")
-        if level:
-            nodes = _together(_children(nodes, tokens))
-        seat = F.pmod(F.xxhash64("id", F.lit(level)), F.lit(PIVOTS))
-        pivots = nodes.groupBy("node", seat.alias("seat")).agg(F.min(F.struct("id", "component")).alias("pivot"))
-        pivots = pivots.select("node", F.col("pivot.id").alias("b"), F.col("pivot.component").alias("other"))
-        around = nodes.join(pivots, "node").where("component <> other").select(F.col("id").alias("a"), "b")
-        found = _confirmed(pairs.union(around), tokens, sets_of, percent)
-        links = links.union(found)
-        groups = stored(connected_components(links), "groups")
-        nodes = nodes.select("node", "id")
-    return links
+    dealt = tiled(ready.union(nodes), "node", "id", NODE).join(tokens, "id")
+    return stored(dealt.groupBy("tile").applyInArrow(compare, "a long, b long").distinct(), "close")
+
+
+def _linked(sets: DataFrame, percent: int) -> DataFrame:
+    """Links that connect all documents of each clump whose full sets overlap enough."""
+
+    def compare(tile: pa.Table) -> pa.Table:
+        tile = tile.combine_chunks()
+        clump, ids, block, across = (tile[c].to_numpy() for c in ("component", "id", "block", "across"))
+        shingles = tile["shingles"].combine_chunks()
+        bounds, codes = shingles.offsets.to_numpy(), shingles.values.to_numpy()
+        order, found = runs(clump)
+        links = []
+        for begin, end in found:
+            rows = order[begin:end]
+            sizes = bounds[rows + 1] - bounds[rows]
+            common = _overlaps([codes[bounds[r] : bounds[r + 1]] for r in rows])
+            near = 100 * common >= percent * (sizes[:, None] + sizes - common)
+            if across[rows[0]]:
+                near &= block[rows][:, None] != block[rows]
+            root = forest(len(rows), *np.nonzero(near))
+            moved = np.flatnonzero(root != np.arange(len(rows)))
+            links.append((ids[rows[moved]], ids[rows[root[moved]]]))
+        return _as_links(links)
+
+    dealt = tiled(sets, "component", "id", CLUMP)
+    return dealt.groupBy("tile").applyInArrow(compare, "a long, b long")
+
+
+def _overlaps(sets: list[np.ndarray], columns: int = 4096) -> np.ndarray:
+    """The number of codes that every two sets have in common."""
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, code, uses = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = uses[code] > 1
+    owner, code = owner[shared], (np.cumsum(uses > 1) - 1)[code[shared]]
+    order = np.argsort(code, kind="stable")
+    owner, code = owner[order], code[order]
+    common = np.zeros((len(sets), len(sets)), np.int64)
+    for first in range(0, int(code[-1]) + 1 if len(code) else 0, columns):
+        begin, end = np.searchsorted(code, (first, first + columns))
+        has = np.zeros((len(sets), min(columns, int(code[-1]) + 1 - first)), np.float32)
+        has[owner[begin:end], code[begin:end] - first] = 1
+        common += (has @ has.T).astype(np.int64)
+    return common
+
+
+def _as_links(links: list[tuple[np.ndarray, np.ndarray]]) -> pa.Table:
+    ends = [np.concatenate([x[k] for x in links]) if links else np.zeros(0, np.int64) for k in (0, 1)]
+    return pa.table({"a": ends[0].astype(np.int64), "b": ends[1].astype(np.int64)})
 
 
 def _trees(similarity: float, recall: float) -> int:
@@ -185,28 +242,10 @@ def _children(nodes: DataFrame, tokens: DataFrame) -> DataFrame:
     """The nodes below: each node chooses positions, each document has its token there."""
     place = [F.pmod(F.xxhash64("node", F.lit(k)), F.lit(TOKENS)).cast("int") for k in range(BRANCHES)]
     below = [F.xxhash64("node", p, F.element_at("tokens", p + 1)) for p in place]
-    return nodes.join(tokens, "id").select(F.explode(F.array_distinct(F.array(*below))).alias("node"), "id", "component")
+    return nodes.join(tokens, "id").select(F.explode(F.array_distinct(F.array(*below))).alias("node"), "id")
 
 
 def _together(nodes: DataFrame) -> DataFrame:
     """Only nodes that hold more than one document."""
     shared = nodes.groupBy("node").agg(F.count("*").alias("n")).where("n > 1").select("node")
     return nodes.join(shared, "node", "left_semi")
-
-
-def _confirmed(pairs: DataFrame, tokens: DataFrame, sets_of, percent: int) -> DataFrame:
-    """The pairs whose full sets overlap by the asked percentage.
-
-    Sketches first drop pairs more than five standard errors below it.
-    """
-    share = percent / 100
-    least = math.floor(TOKENS * share - 5 * math.sqrt(TOKENS * share * (1 - share)))
-    pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a < b").distinct()
-    left, right = tokens.toDF("a", "x"), tokens.toDF("b", "y")
-    same = F.expr("aggregate(zip_with(x, y, (p, q) -> int(p = q)), 0, (n, one) -> n + one)")
-    likely = stored(pairs.join(left, "a").join(right, "b").where(same >= least).select("a", "b"), "likely")
-    ids = likely.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sets = stored(sets_of(ids), "sets")
-    both = likely.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
-    common = both.select("a", "b", F.expr("size(array_intersect(x, y))").alias("n"), F.expr("size(x) + size(y)").alias("all"))
-    return stored(common.where(f"100 * n >= {percent} * (all - n)").select("a", "b").distinct(), "found")
