@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tripkit.llm.decontamination import find_contamination, items_digest
 from tripkit.llm.near_duplicates import near_duplicates
 from tripkit.sources.tables import read_table
 
@@ -12,3 +14,12 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share 80 % of their four-word shingles."""
     found = near_duplicates(read_table(spark, folder, "documents"), width=4, percent=80)
     return found.withColumnRenamed("id", "doc_id")
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents of which 5 % of the words or more lie in 13-word windows of the benchmark."""
+    found = find_contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    return found.selectExpr("id AS doc_id", "n_words", "n_hit", "size(items) AS n_items", "items", "contaminated").select(
+        "doc_id", "n_words", "n_hit", F.col("n_items").cast("long"), items_digest(F.col("items")).alias("items_sha256"),
+        "contaminated",
+    )
