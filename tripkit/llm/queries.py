@@ -2,14 +2,24 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripkit.llm.decontamination import find_contamination, items_digest
 from tripkit.llm.near_duplicates import near_duplicates
+from tripkit.llm.packing import pack
+from tripkit.llm.token_counts import count_tokens
+from tripkit.session import scratch_path
 from tripkit.sources.tables import read_table
 
 
+def tokenizer_file(name: str) -> str:
+    """A file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share 80 % of their four-word shingles."""
     found = near_duplicates(read_table(spark, folder, "documents"), width=4, percent=80)
@@ -23,3 +33,16 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n_words", "n_hit", F.col("n_items").cast("long"), items_digest(F.col("items")).alias("items_sha256"),
         "contaminated",
     )
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents packed into sequences of 2048 byte-level tokens."""
+    placed = pack(read_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"), capacity=2048)
+    return placed.withColumnRenamed("id", "doc_id")
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens per document in a lower-case vocabulary, counted with a cache of this run's own."""
+    cache = scratch_path(spark, "token-counts")
+    counted = count_tokens(read_table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"), cache)
+    return counted.withColumnRenamed("id", "doc_id")
