@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripkit.llm.decontamination import find_contamination, items_digest
+from tripkit.llm.embedding_duplicates import embedding_duplicates
 from tripkit.llm.near_duplicates import near_duplicates
 from tripkit.llm.packing import pack
 from tripkit.llm.token_counts import count_tokens
@@ -46,3 +47,8 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     cache = scratch_path(spark, "token-counts")
     counted = count_tokens(read_table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"), cache)
     return counted.withColumnRenamed("id", "doc_id")
+
+
+def duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Embeddings of the same label linked at a cosine of 0.93."""
+    return embedding_duplicates(read_table(spark, folder, "embeddings"), threshold=0.93).withColumnRenamed("id", "vec_id")
