@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripkit.llm.decontamination import find_contamination, items_digest
 from tripkit.llm.embedding_duplicates import embedding_duplicates
+from tripkit.llm.language import identify_languages, learn_languages
 from tripkit.llm.near_duplicates import near_duplicates
 from tripkit.llm.packing import pack
 from tripkit.llm.token_counts import count_tokens
@@ -21,6 +22,11 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def id_fold(folds: int, id_col: str = "doc_id") -> Column:
+    """A fixed fold for each id: the CRC-32 of its text form modulo ``folds``."""
+    return F.coalesce(F.crc32(F.col(id_col).cast("string").cast("binary")) % folds, F.lit(0))
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share 80 % of their four-word shingles."""
     found = near_duplicates(read_table(spark, folder, "documents"), width=4, percent=80)
@@ -52,3 +58,14 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
 def duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Embeddings of the same label linked at a cosine of 0.93."""
     return embedding_duplicates(read_table(spark, folder, "embeddings"), threshold=0.93).withColumnRenamed("id", "vec_id")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from three quarters of them."""
+    docs = read_table(spark, folder, "documents")
+    held_out = id_fold(4) == 2
+    found = identify_languages(docs, learn_languages(docs.where(~held_out)))
+    return found.select(
+        F.col("id").alias("doc_id"), id_fold(4, "id").eqNullSafe(2).alias("held_out"),
+        F.col("language").alias("lang_pred"), "score", "shares",
+    )
