@@ -12,6 +12,7 @@ from tripkit.llm.embedding_duplicates import embedding_duplicates
 from tripkit.llm.language import identify_languages, learn_languages
 from tripkit.llm.near_duplicates import near_duplicates
 from tripkit.llm.packing import pack
+from tripkit.llm.quality import learn_quality, score_quality
 from tripkit.llm.token_counts import count_tokens
 from tripkit.session import scratch_path
 from tripkit.sources.tables import read_table
@@ -69,3 +70,12 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
         F.col("id").alias("doc_id"), id_fold(4, "id").eqNullSafe(2).alias("held_out"),
         F.col("language").alias("lang_pred"), "score", "shares",
     )
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality score of every document, learned from two thirds of the labelled ones."""
+    docs = read_table(spark, folder, "documents")
+    learned = learn_quality(docs, read_table(spark, folder, "labels").where(id_fold(3) != 1))
+    return score_quality(docs, learned).select(
+        F.col("id").alias("doc_id"), id_fold(3, "id").eqNullSafe(1).alias("held_out"), "score", "predicted"
+    )
