@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from tripkit.llm.decontamination import find_contamination, items_digest
 from tripkit.llm.embedding_duplicates import embedding_duplicates
 from tripkit.llm.language import identify_languages, learn_languages
+from tripkit.llm.licenses import NOTICES, scan_licenses
 from tripkit.llm.near_duplicates import near_duplicates
 from tripkit.llm.packing import pack
+from tripkit.llm.personal_data import IDENTIFIER, KINDS, described, find_personal_data
 from tripkit.llm.quality import learn_quality, score_quality
 from tripkit.llm.token_counts import count_tokens
 from tripkit.session import scratch_path
@@ -79,3 +81,18 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     return score_quality(docs, learned).select(
         F.col("id").alias("doc_id"), id_fold(3, "id").eqNullSafe(1).alias("held_out"), "score", "predicted"
     )
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line of a document that is close to the notice of a common licence."""
+    templates = spark.createDataFrame(NOTICES, "license string, notice string")
+    return scan_licenses(read_table(spark, folder, "documents"), templates).withColumnRenamed("id", "doc_id")
+
+
+def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data per document: how many of each form, and where all of it stands."""
+    base = {kind: kind for kind in KINDS}
+    return find_personal_data(read_table(spark, folder, "documents")).select(
+        F.col("id").alias("doc_id"), *(F.size(kind).cast("long").alias(f"n_{kind}") for kind in KINDS),
+        F.sha2(described(base), 256).alias("base_sha256"), described(base | {IDENTIFIER: "identifiers"}).alias("spans"),
+    )
