@@ -15,6 +15,7 @@ from tripkit.llm.near_duplicates import near_duplicates
 from tripkit.llm.packing import pack
 from tripkit.llm.personal_data import IDENTIFIER, KINDS, described, find_personal_data
 from tripkit.llm.quality import learn_quality, score_quality
+from tripkit.llm.repeated_passages import remove_repeated_passages
 from tripkit.llm.token_counts import count_tokens
 from tripkit.session import scratch_path
 from tripkit.sources.tables import read_table
@@ -96,3 +97,9 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
         F.col("id").alias("doc_id"), *(F.size(kind).cast("long").alias(f"n_{kind}") for kind in KINDS),
         F.sha2(described(base), 256).alias("base_sha256"), described(base | {IDENTIFIER: "identifiers"}).alias("spans"),
     )
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What stays of every document without the 200-byte strings that also occur elsewhere."""
+    cut = remove_repeated_passages(read_table(spark, folder, "documents"), length=200)
+    return cut.select(F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", "kept_sha256")

@@ -51,7 +51,8 @@ def lower_ascii(data: np.ndarray) -> np.ndarray:
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[0x41:0x5B] += 32
-_BYTE_CODES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))[_LOWER]
+_EXACT_CODES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
+_BYTE_CODES = _EXACT_CODES[_LOWER]
 
 
 @lru_cache(maxsize=2)
@@ -62,6 +63,23 @@ def _powers(length: int) -> tuple[np.ndarray, np.ndarray]:
     return tuple(np.cumprod(factors, axis=1, dtype=np.uint64))
 
 
+class Passages:
+    """Codes of any passages of a byte array; equal bytes have equal codes."""
+
+    def __init__(self, data: np.ndarray, byte_codes: np.ndarray = _EXACT_CODES):
+        up, self._down = _powers(BLOCK_BYTES if len(data) <= BLOCK_BYTES else 1 << len(data).bit_length())
+        self._sums = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum(byte_codes[data] * up[: len(data)], dtype=np.uint64, out=self._sums[1:])
+
+    def codes(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        return mix((self._sums[end] - self._sums[start]) * self._down[start])
+
+    def all_of(self, length: int) -> np.ndarray:
+        """The codes of the passages of ``length`` bytes that start at each byte."""
+        n = max(0, len(self._sums) - length)
+        return mix((self._sums[length:] - self._sums[:n]) * self._down[:n]) if n else np.zeros(0, np.uint64)
+
+
 @dataclass
 class Words:
     """The words of texts ``first`` to ``first + len(counts) - 1`` of a batch, in order."""
@@ -80,8 +98,8 @@ class Words:
 
 
 def text_buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The UTF-8 bytes of a text column and the offset at which each text begins; null texts are empty."""
-    texts = texts.cast(pa.large_string()).fill_null("")
+    """The bytes of a text or binary column and the offset at which each text begins; null texts are empty."""
+    texts = texts.cast(pa.large_binary()).fill_null(b"")
     _, offsets, data = texts.buffers()
     starts = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
     return (np.frombuffer(data, np.uint8) if data else np.zeros(0, np.uint8)), starts
@@ -89,11 +107,17 @@ def text_buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def words(texts: pa.Array, word_bytes: np.ndarray, block_bytes: int = BLOCK_BYTES) -> Iterator[Words]:
     """All words of a text column, in blocks of whole texts of about ``block_bytes``."""
+    for first, data, text_start in blocks(texts, block_bytes):
+        yield _block(first, data, text_start, word_bytes)
+
+
+def blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Whole texts in blocks: the first text, the bytes, and where each text begins and the last one ends."""
     data, starts = text_buffers(texts)
     first = 0
     while first < len(texts):
         last = max(first + 1, int(np.searchsorted(starts, starts[first] + block_bytes, "right")) - 1)
-        yield _block(first, data[starts[first] : starts[last]], starts[first : last + 1] - starts[first], word_bytes)
+        yield first, data[starts[first] : starts[last]], starts[first : last + 1] - starts[first]
         first = last
 
 
@@ -104,10 +128,7 @@ def _block(first: int, data: np.ndarray, text_start: np.ndarray, word_bytes: np.
     cut[text_start] = True
     start = np.flatnonzero(inside[1:-1] & (~inside[:-2] | cut[:-1]))
     end = np.flatnonzero(inside[1:-1] & (~inside[2:] | cut[1:])) + 1
-    up, down = _powers(BLOCK_BYTES if len(data) <= BLOCK_BYTES else 1 << len(data).bit_length())
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_CODES[data] * up[: len(data)], dtype=np.uint64, out=sums[1:])
-    codes = mix((sums[end] - sums[start]) * down[start])
+    codes = Passages(data, _BYTE_CODES).codes(start, end)
     return Words(first, data, codes, start, end, text_start, np.searchsorted(start, text_start))
 
 
