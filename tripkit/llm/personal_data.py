@@ -128,3 +128,27 @@ def described(kinds: dict[str, str]) -> Column:
     ]
     written = F.transform(F.array_sort(F.concat(*each)), lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
     return F.array_join(written, ",")
+
+
+def mask_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The same rows with each span of personal data replaced by its kind, as in ``<EMAIL>``.
+
+    Where spans overlap, the first one's kind stands for all of them. Rows
+    without personal data, null texts among them, stay as they are.
+    """
+    found = find_personal_data(docs, id_col, text_col)
+    names = [*KINDS, "identifiers"]
+    labelled = F.concat(*(
+        F.expr(f"transform({name}, s -> named_struct('start', s.start, 'end', s.end, 'mask', '<{name.removesuffix('entifiers').upper()}>'))")
+        for name in names
+    ))
+    masks = found.select(F.col("id").alias("_id"), F.col("content").alias("_content"), F.array_sort(labelled).alias("_masks"))
+    masks = stored(masks.where("size(_masks) > 0").distinct(), "masks")
+    text = f"`{text_col}`"
+    masked = F.expr(f"""aggregate(_masks, named_struct('at', 0, 'out', CAST(array() AS array<string>)),
+        (s, x) -> named_struct('at', greatest(s.at, x.end), 'out', IF(x.start < s.at, s.out,
+            concat(s.out, array(substring({text}, s.at + 1, x.start - s.at), x.mask)))),
+        s -> concat(array_join(s.out, ''), substring({text}, s.at + 1)))""")
+    same = F.expr(f"`{id_col}` <=> _id AND xxhash64(coalesce({text}, '')) = _content")
+    joined = docs.join(masks, same, "left")
+    return joined.withColumn(text_col, F.when(F.col("_masks").isNull(), F.col(text_col)).otherwise(masked)).select(*docs.columns)
