@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripkit.llm.storage import stored
+
 #: The customary notices of common licences, one line each.
 NOTICES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
@@ -30,9 +32,10 @@ def scan_licenses(
     """The lines of every document that resemble a licence template.
 
     ``templates`` has the columns ``license`` and ``notice``; a notice is one line. Lines and
-    notices are compared as sets of word pairs (lower-case letters and digits count)
-    by Dice's coefficient. A set can only reach ``threshold`` with sets whose size
-    lies within a bound, so a line meets only the notices filed under its own size.
+    notices are compared by Dice's coefficient over their pairs of neighbouring
+    words (lower-case letters and digits count), repeats included. That can only
+    reach ``threshold`` where the numbers of pairs are close enough, so a line meets
+    only the notices filed under its own number, and most lines are only counted.
 
     Returns ``id``, ``line`` (from 0), ``license``, ``similarity`` and ``notice``
     (the line as it stands), one row per line, with the most similar notice; of equally similar
@@ -40,15 +43,14 @@ def scan_licenses(
     of fewer than two words, match nothing.
     """
     reach = threshold / (2 - threshold)
-    sized = templates.select("license", _pairs(F.col("notice")).alias("pairs")).where("size(pairs) > 0")
-    filed = sized.select(
-        "license", F.col("pairs").alias("expected"),
-        F.explode(F.expr(f"sequence(int(ceil(size(pairs) * {reach})), int(floor(size(pairs) / {reach})))")).alias("n"),
-    )
+    sized = templates.select("license", _pairs(F.col("notice")).alias("expected")).where("size(expected) > 0")
+    fitting = F.expr(f"sequence(int(ceil(size(expected) * {reach})), int(floor(size(expected) / {reach})))")
+    filed = stored(sized.select("license", "expected", F.explode(fitting).alias("n")), "notices")
     lines = docs.select(F.col(id_col).alias("id"), F.posexplode(F.split(F.col(text_col), "\r?\n")).alias("line", "notice"))
-    paired = lines.withColumn("pairs", _pairs(F.col("notice"))).withColumn("n", F.size("pairs")).where("n > 0")
-    common = F.size(F.array_intersect("pairs", "expected"))
-    matched = paired.join(filed, "n").withColumn("similarity", 2 * common / (F.col("n") + F.size("expected")))
+    counted = lines.withColumn("n", F.regexp_count("notice", F.lit(r"[\p{L}\p{N}]+")) - 1)
+    matched = counted.join(filed, "n").withColumn("pairs", _pairs(F.col("notice"))).withColumn("similarity", F.expr("""
+        2 * aggregate(array_distinct(pairs), 0, (common, p) -> common + least(
+            size(filter(pairs, q -> q = p)), size(filter(expected, q -> q = p)))) / (size(pairs) + size(expected))"""))
     best = F.min(F.struct((-F.col("similarity")).alias("distance"), "license")).alias("best")
     return (
         matched.where(F.col("similarity") >= threshold).groupBy("id", "line", "notice").agg(best)
@@ -57,7 +59,7 @@ def scan_licenses(
 
 
 def _pairs(text: Column) -> Column:
-    """The distinct pairs of neighbouring words."""
+    """All pairs of neighbouring words."""
     words = F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
     follow = F.zip_with(words, F.slice(words, 2, F.greatest(F.size(words), F.lit(1))), lambda a, b: F.concat_ws(" ", a, b))
-    return F.array_distinct(F.slice(follow, 1, F.greatest(F.size(words) - 1, F.lit(0))))
+    return F.slice(follow, 1, F.greatest(F.size(words) - 1, F.lit(0)))
