@@ -45,19 +45,27 @@ def scan_licenses(
     reach = threshold / (2 - threshold)
     sized = templates.select("license", _pairs(F.col("notice")).alias("expected")).where("size(expected) > 0")
     fitting = F.expr(f"sequence(int(ceil(size(expected) * {reach})), int(floor(size(expected) / {reach})))")
-    filed = stored(sized.select("license", "expected", F.explode(fitting).alias("n")), "notices")
+    filed = sized.select(F.explode(fitting).alias("n"), F.struct("license", "expected").alias("candidate"))
+    filed = stored(filed.groupBy("n").agg(F.collect_list("candidate").alias("candidates")), "notices")
     lines = docs.select(F.col(id_col).alias("id"), F.posexplode(F.split(F.col(text_col), "\r?\n")).alias("line", "notice"))
     counted = lines.withColumn("n", F.regexp_count("notice", F.lit(r"[\p{L}\p{N}]+")) - 1)
-    matched = counted.join(filed, "n").withColumn("pairs", _pairs(F.col("notice"))).withColumn("similarity", F.expr("""
-        2 * aggregate(array_distinct(pairs), 0, (common, p) -> common + least(
-            size(filter(pairs, q -> q = p)), size(filter(expected, q -> q = p)))) / (size(pairs) + size(expected))"""))
-    best = F.min(F.struct((-F.col("similarity")).alias("distance"), "license")).alias("best")
+    # The one-element array computes a line's pairs once for all candidates.
+    best = F.transform(F.array(_pairs(F.col("notice"))), lambda pairs: F.array_min(F.transform(
+        F.filter("candidates", lambda c: F.arrays_overlap(pairs, c["expected"])),
+        lambda c: F.struct((-_dice(pairs, c["expected"])).alias("distance"), c["license"].alias("license")),
+    )))[0]
     return (
-        matched.where(F.col("similarity") >= threshold).groupBy("id", "line", "notice").agg(best)
+        counted.join(filed, "n").select("id", "line", "notice", best.alias("best")).where(F.col("best.distance") <= -threshold)
         .select("id", "line", F.col("best.license").alias("license"), (-F.col("best.distance")).alias("similarity"), "notice")
     )
 
 
+def _dice(a: Column, b: Column) -> Column:
+    """Twice the pairs in common over all pairs, where a pair counts as often as it occurs."""
+    often = F.transform(F.array_distinct(a), lambda p: F.least(F.size(F.filter(a, lambda q: q == p)), F.size(F.filter(b, lambda q: q == p))))
+    return 2 * F.aggregate(often, F.lit(0), lambda total, n: total + n) / (F.size(a) + F.size(b))
+
+
 def _pairs(text: Column) -> Column:
     """All pairs of neighbouring words."""
     words = F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
