@@ -61,5 +61,3 @@ def test_duplicate_rows_match_plain_grouping_with_odd_values(spark):
     want = sorted((tuple(r) for r in plain.collect()), key=str)
     assert len(got) == 4 and [g[-1] for g in got] == [w[-1] for w in want]
     assert [str(g) for g in got] == [str(w) for w in want]
-    fallback = sorted((tuple(r) for r in duplicate_rows(df, max_candidates=1).collect()), key=str)
-    assert [str(g) for g in fallback] == [str(w) for w in want]

@@ -18,7 +18,7 @@ def _rank_ok(values, q, got, tolerance):
     return below - tolerance * n <= q * n <= at_most + tolerance * n
 
 
-def test_quartiles_hold_their_rank_and_implausible_trips_are_left_out(spark):
+def test_quartiles_hold_their_rank_and_clock_faults_are_counted(spark):
     start = dt.datetime(2024, 3, 9, 22, 0)
     rows = []
     for i in range(400):
@@ -35,14 +35,15 @@ def test_quartiles_hold_their_rank_and_implausible_trips_are_left_out(spark):
     out = reports.trip_duration_profile(trips).collect()
     by_month = {r["pickup_month"]: r for r in out}
     for month, r in by_month.items():
-        kept = [x for x in rows[:400] if dt.date(x[1].year, x[1].month, 1) == month]
+        kept = [x for x in rows if x[1] and dt.date(x[1].year, x[1].month, 1) == month]
         assert r["trips"] == len(kept)
         durations = [(x[2] - x[1]).total_seconds() / 60 for x in kept]
-        distances = [x[3] for x in kept]
+        distances = [x[3] for x in kept if x[3] is not None]
         for q, name in ((0.25, "p25"), (0.5, "p50"), (0.75, "p75")):
             assert _rank_ok(durations, q, r[f"duration_min_{name}"], 1e-4)
             assert _rank_ok(distances, q, r[f"distance_{name}"], 1e-4)
-    assert sum(r["trips"] for r in out) == 400
+    assert sum(r["trips"] for r in out) == 403
+    assert [sum(r[c] for r in out) for c in ("backward_trips", "day_long_trips")] == [1, 1]
 
 
 def test_wall_seconds_ignore_the_session_zone(spark):

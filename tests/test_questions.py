@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import assert_same_rows, duck
+from table_rows import assert_same_rows, duck
 
 from tripkit.plans import questions as q
 

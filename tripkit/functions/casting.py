@@ -69,13 +69,18 @@ def decimal_to_long_sql(e: str, column_name: str) -> str:
     return f"(CASE WHEN {bad} THEN {_fail_sql(column_name, 'value is not an integer', e)} ELSE CAST({e} AS BIGINT) END)"
 
 
+def missing_field_sql(e: str) -> str:
+    """Trip files leave a missing field empty or write 'NaN'; any other text is a value."""
+    return f"(CASE WHEN {e} IN ('', 'NaN') THEN CAST(NULL AS STRING) ELSE {e} END)"
+
+
 def text_to_long_sql(e: str, column_name: str) -> str:
-    """Integral text ('2', '2.0') to bigint; missing tokens to NULL; other text fails.
+    """Integral text ('2', '2.0') to bigint; missing fields to NULL; other text fails.
 
     The text goes through a wide decimal so that '2.0' is accepted and '2.5'
     rejected without any rounding on the way.
     """
-    s = missing_token_sql(e)
+    s = missing_field_sql(e)
     d = f"try_cast({s} AS DECIMAL(38,18))"
     return (
         f"(CASE WHEN {s} IS NOT NULL AND {d} IS NULL THEN {_fail_sql(column_name, 'not a number', s)} "
@@ -87,7 +92,7 @@ def text_to_long_sql(e: str, column_name: str) -> str:
 
 def text_to_double_sql(e: str, column_name: str) -> str:
     """Numeric text to double; missing tokens and 'NaN' to NULL; other text fails."""
-    s = missing_token_sql(e)
+    s = missing_field_sql(e)
     v = f"try_cast({s} AS DOUBLE)"
     return (
         f"(CASE WHEN {s} IS NOT NULL AND {v} IS NULL THEN {_fail_sql(column_name, 'not a number', s)} "
@@ -102,8 +107,9 @@ def text_to_timestamp_sql(e: str, column_name: str, strict: bool) -> str:
     impossible dates such as 30 February); lenient parsing gives NULL and
     keeps the row.
     """
-    s = missing_token_sql(e)
-    ts = f"try_cast({s} AS TIMESTAMP_NTZ)"
+    s = missing_field_sql(e)
+    stated = f"{s} RLIKE '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}$'"
+    ts = f"(CASE WHEN {stated} THEN try_cast({s} AS TIMESTAMP_NTZ) END)"
     if not strict:
         return ts
     return f"(CASE WHEN {s} IS NOT NULL AND {ts} IS NULL THEN {_fail_sql(column_name, 'not a timestamp', s)} ELSE {ts} END)"
@@ -177,7 +183,7 @@ def double_to_long(column_name: str) -> Column:
 
 
 def text_to_long(column_name: str) -> Column:
-    """Integral text to bigint; missing tokens to NULL; other text fails the job."""
+    """Integral text to bigint; missing fields to NULL; other text fails the job."""
     return F.expr(text_to_long_sql(quote(column_name), column_name))
 
 

@@ -12,8 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
-from tripkit.operators.joins import MAX_BROADCAST_ROWS
-from tripkit.session import checkpoint_dir
+from tripkit.session import stored
 
 
 def check_unique(df: DataFrame, columns: list[str] | str, count_name: str = "occurrences") -> DataFrame:
@@ -51,31 +50,26 @@ def row_hash(df: DataFrame) -> Column:
     return F.xxhash64(*parts)
 
 
-def duplicate_rows(df: DataFrame, count_name: str = "occurrences", max_candidates: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def duplicate_rows(df: DataFrame, count_name: str = "occurrences") -> DataFrame:
     """Each distinct row occurring more than once, with how often it occurs.
 
     Rows are equal when every column is equal, NULL equal to NULL. Two
     passes keep the shuffle small: the first shuffles only one 64-bit hash
-    per row and keeps the hashes seen more than once (checkpointed in the
-    session's checkpoint folder); the second keeps the rows with such a hash
+    per row and keeps the hashes seen more than once (stored in the
+    session's shared folder, so the planner knows their size); the second keeps the rows with such a hash
     and groups those on their real values. Hash collisions can only add
-    candidates, so the result is exact. When the repeated hashes exceed
-    ``max_candidates`` the rows are grouped directly instead. The first
-    pass runs when this function is called.
+    candidates, so the result is exact. The first pass runs when this
+    function is called.
     """
-    checkpoint_dir(df.sparkSession)
-    repeated = (
+    repeated = stored(
         df.select(row_hash(df).alias("_row_hash"))
         .groupBy("_row_hash")
         .agg(F.count(F.lit(1)).alias("_n"))
         .where(F.col("_n") > 1)
-        .select("_row_hash")
-        .checkpoint(eager=True)
+        .select("_row_hash"),
+        "repeated-hashes",
     )
-    if repeated.limit(max_candidates + 1).count() <= max_candidates:
-        candidates = df.join(F.broadcast(repeated), row_hash(df) == repeated["_row_hash"], "left_semi")
-    else:
-        candidates = df
+    candidates = df.join(repeated, row_hash(df) == repeated["_row_hash"], "left_semi")
     return (
         candidates.groupBy(*df.columns)
         .agg(F.count(F.lit(1)).alias(count_name))

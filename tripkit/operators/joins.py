@@ -1,9 +1,8 @@
 """Joining trips to the zone lookup.
 
 The lookup is a dimension of a few hundred rows, but nothing guarantees its
-size, so it is broadcast only after a bounded count proves it small; beyond
-the bound the join is left to the planner (a shuffle join, with adaptive
-skew handling for hot zone ids).
+size, so the planner chooses the join by its bytes: a broadcast while it is
+small, else a shuffle join with adaptive skew handling for hot zone ids.
 
 Reports that aggregate trips per zone aggregate *before* joining: trips are
 first reduced to one row per zone id (with map-side partial aggregation, so
@@ -16,30 +15,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup, in rows, that is broadcast to every task.
-MAX_BROADCAST_ROWS = 1_000_000
-
-
-def is_bounded(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows.
-
-    The check stops reading after ``max_rows + 1`` rows, so it is cheap even
-    when the answer is no. A bound proven for a lookup also holds for any
-    projection, filter or distinct of it, so one check can serve several joins.
-    """
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def broadcast_if_bounded(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, bounded: bool | None = None) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows.
-
-    ``bounded`` passes in a bound already proven (for the lookup ``df`` was
-    derived from); otherwise it is checked here.
-    """
-    if bounded is None:
-        bounded = is_bounded(df, max_rows)
-    return F.broadcast(df) if bounded else df
-
 
 def zone_side(zones: DataFrame, key: str, columns: dict[str, str] | None = None) -> DataFrame:
     """The lookup reduced to its id (renamed ``key``) and renamed columns."""
@@ -53,17 +28,14 @@ def join_zone(
     zones: DataFrame,
     trip_key: str,
     columns: dict[str, str] | None = None,
-    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
-    bounded: bool | None = None,
 ) -> DataFrame:
     """Inner join of ``trips`` to the lookup on ``trips[trip_key] = LocationID``.
 
     Trips whose id is NULL or unlisted drop out; an id listed twice joins
     once per listing. ``columns`` maps lookup columns to output names.
-    ``bounded`` passes in a size bound already proven for the lookup.
     """
     key = f"__zone_{trip_key}"
-    side = broadcast_if_bounded(zone_side(zones, key, columns), max_broadcast_rows, bounded)
+    side = zone_side(zones, key, columns)
     joined = trips.join(side, trips[trip_key] == side[key], "inner")
     return joined.drop(key)
 
@@ -73,12 +45,12 @@ def zone_id_flags(zones: DataFrame, key: str, flag: str) -> DataFrame:
     return zone_side(zones, key).where(F.col(key).isNotNull()).distinct().withColumn(flag, F.lit(True))
 
 
-def flag_listed(trips: DataFrame, zones: DataFrame, trip_key: str, flag: str, bounded: bool | None = None) -> DataFrame:
+def flag_listed(trips: DataFrame, zones: DataFrame, trip_key: str, flag: str) -> DataFrame:
     """Left join that adds ``flag`` = true when ``trips[trip_key]`` is a listed id.
 
     The lookup ids are made distinct first, so the join never repeats a trip.
     """
     key = f"__listed_{trip_key}"
-    side = broadcast_if_bounded(zone_id_flags(zones, key, flag), bounded=bounded)
+    side = zone_id_flags(zones, key, flag)
     return trips.join(side, trips[trip_key] == side[key], "left").drop(key)
 

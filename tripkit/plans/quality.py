@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from tripkit.operators.checks import check_not_null, check_unique, duplicate_rows
 from tripkit.operators.conform import conformed_trips, conformed_union
-from tripkit.operators.joins import broadcast_if_bounded, flag_listed, is_bounded
+from tripkit.operators.joins import flag_listed
 from tripkit.operators.profile import column_profile
 from tripkit.plans.sql_fragments import CONFORMED_TRIPS_SQL, ZONES_AS_LOADED_SQL
+from tripkit.session import stored
 from tripkit.sources import tables
 from tripkit.sources.zones import zones_from_table
 
@@ -26,9 +27,8 @@ def zone_join_loss(trips: DataFrame, zones: DataFrame) -> DataFrame:
     id twice does not change the count.
     """
     ids = trips.select("pu_location_id", "do_location_id")
-    small = is_bounded(zones)
-    flagged = flag_listed(ids, zones, "pu_location_id", "_pu_listed", small)
-    flagged = flag_listed(flagged, zones, "do_location_id", "_do_listed", small)
+    flagged = flag_listed(ids, zones, "pu_location_id", "_pu_listed")
+    flagged = flag_listed(flagged, zones, "do_location_id", "_do_listed")
     counts = flagged.agg(
         F.count(F.when(F.col("_pu_listed").isNull(), 1)).alias("pickup"),
         F.count(F.when(F.col("_do_listed").isNull(), 1)).alias("dropoff"),
@@ -50,9 +50,8 @@ def zone_loss_by_month(trips: DataFrame, zones: DataFrame) -> DataFrame:
     as unmatched.
     """
     ids = trips.select("service", "file_month", "pu_location_id", "do_location_id")
-    small = is_bounded(zones)
-    flagged = flag_listed(ids, zones, "pu_location_id", "_pu_listed", small)
-    flagged = flag_listed(flagged, zones, "do_location_id", "_do_listed", small)
+    flagged = flag_listed(ids, zones, "pu_location_id", "_pu_listed")
+    flagged = flag_listed(flagged, zones, "do_location_id", "_do_listed")
     return flagged.groupBy("service", "file_month").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count(F.when(F.col("_pu_listed").isNull(), 1)).alias("pickup_unmatched"),
@@ -94,7 +93,7 @@ def fare_per_mile_outliers(
         )
     )
     joined = priced.join(
-        broadcast_if_bounded(per_pair),
+        stored(per_pair, "pair-quartiles"),
         F.col("pu_location_id").eqNullSafe(F.col("_pu")) & F.col("do_location_id").eqNullSafe(F.col("_do")),
         "inner",
     ).drop("_pu", "_do")

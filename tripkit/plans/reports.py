@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tripkit.functions.sums import as_fixed, exact_sum
 from tripkit.functions.timefns import in_time_range, month_label, month_start, wall_seconds
 from tripkit.operators.conform import conformed_trips, conformed_union
-from tripkit.operators.joins import is_bounded, join_zone
+from tripkit.operators.joins import join_zone
 from tripkit.plans.questions import DISTANCE_CAP, MONTH_WINDOW, TOP_K
 from tripkit.plans.sql_fragments import (
     CONFORMED_TRIPS_SQL,
@@ -122,9 +122,8 @@ def zone_daily_revenue(trips: DataFrame, zones: DataFrame) -> DataFrame:
 def zone_pair_trips(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Trips per pickup zone and drop-off zone pair, with both zone names."""
     per_pair = trips.groupBy("pu_location_id", "do_location_id").agg(F.count(F.lit(1)).alias("_n"))
-    small = is_bounded(zones)
-    named = join_zone(per_pair, zones, "pu_location_id", {"Zone": "pu_zone"}, bounded=small)
-    named = join_zone(named, zones, "do_location_id", {"Zone": "do_zone"}, bounded=small)
+    named = join_zone(per_pair, zones, "pu_location_id", {"Zone": "pu_zone"})
+    named = join_zone(named, zones, "do_location_id", {"Zone": "do_zone"})
     return named.groupBy("pu_location_id", "pu_zone", "do_location_id", "do_zone").agg(
         F.sum("_n").alias("trips")
     )
@@ -166,9 +165,8 @@ def tip_totals_by_dropoff_zone(
         .groupBy("pu_location_id", "do_location_id")
         .agg(F.count(F.lit(1)).alias("_n"), F.sum(as_fixed(F.col("tip_amount"))).alias("_sum"))
     )
-    small = is_bounded(zones)
-    listed = join_zone(per_pair, zones, "pu_location_id", bounded=small)
-    named = join_zone(listed, zones, "do_location_id", {"Zone": "zone"}, bounded=small)
+    listed = join_zone(per_pair, zones, "pu_location_id")
+    named = join_zone(listed, zones, "do_location_id", {"Zone": "zone"})
     return named.groupBy("do_location_id", "zone").agg(
         F.sum("_n").alias("trips"), F.sum("_sum").cast("double").alias("tip_amount")
     )
@@ -236,12 +234,12 @@ def zone_hour_demand(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """
     dated = trips.where(F.col("pickup_ts").isNotNull())
     week = F.date_trunc("week", F.col("pickup_ts"))
-    weeks = dated.agg(F.countDistinct(week).alias("weeks")).first()["weeks"]
+    weeks = dated.agg(F.countDistinct(week).alias("weeks")).scalar()
     hour_of_week = ((F.dayofweek("pickup_ts") + 5) % 7) * 24 + F.hour("pickup_ts")
     per_id = dated.groupBy("pu_location_id", hour_of_week.alias("hour_of_week")).agg(F.count(F.lit(1)).alias("_n"))
     named = join_zone(per_id, zones, "pu_location_id", {"Zone": "zone"})
     counted = named.groupBy("pu_location_id", "zone", "hour_of_week").agg(F.sum("_n").alias("trips"))
-    return counted.withColumn("trips_per_week", F.col("trips") / F.lit(float(weeks or 1)))
+    return counted.withColumn("trips_per_week", F.col("trips") / weeks.cast("double"))
 
 
 def tip_rate_by_payment_hour(trips: DataFrame) -> DataFrame:
@@ -270,31 +268,27 @@ def tip_rate_by_payment_hour(trips: DataFrame) -> DataFrame:
     )
 
 
-# Longest trip, in hours, that the duration profile treats as plausible.
-MAX_TRIP_HOURS = 24
+# Minutes from which a trip counts as lasting days.
+DAY_MINUTES = 24 * 60
 # Accuracy of the approximate quartiles: rank error at most 1/accuracy of the rows.
 QUARTILE_ACCURACY = 10_000
 
 
 def trip_duration_profile(trips: DataFrame, accuracy: int = QUARTILE_ACCURACY) -> DataFrame:
-    """Per service and pickup month: plausible trips and approximate quartiles.
+    """Per service and pickup month: trips, clock faults and approximate quartiles.
 
-    A trip is plausible when both times are present, the drop-off is not
-    before the pickup, it lasts under a day, and its distance is present.
-    Durations are wall-clock minutes. The quartiles come from mergeable
+    Every trip with both times counts, also in the quartiles of its wall-clock
+    minutes; ``backward_trips`` end before they begin and ``day_long_trips`` last a
+    day or more. The distance quartiles are those of the trips that have one. The quartiles come from mergeable
     sketches, combined map-side, so no group is ever gathered in one place.
     """
     minutes = (wall_seconds(F.col("dropoff_ts")) - wall_seconds(F.col("pickup_ts"))) / 60.0
-    plausible = trips.where(
-        F.col("pickup_ts").isNotNull()
-        & F.col("dropoff_ts").isNotNull()
-        & F.col("trip_distance").isNotNull()
-        & (minutes >= 0)
-        & (minutes < MAX_TRIP_HOURS * 60)
-    ).select("service", month_start(F.col("pickup_ts")).alias("pickup_month"), minutes.alias("_min"), "trip_distance")
+    timed = trips.where("pickup_ts IS NOT NULL AND dropoff_ts IS NOT NULL").select("service", month_start(F.col("pickup_ts")).alias("pickup_month"), minutes.alias("_min"), "trip_distance")
     quartiles = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
-    profiled = plausible.groupBy("service", "pickup_month").agg(
+    profiled = timed.groupBy("service", "pickup_month").agg(
         F.count(F.lit(1)).alias("trips"),
+        F.count_if(F.col("_min") < 0).alias("backward_trips"),
+        F.count_if(F.col("_min") >= DAY_MINUTES).alias("day_long_trips"),
         F.percentile_approx("_min", quartiles, accuracy).alias("_d"),
         F.percentile_approx("trip_distance", quartiles, accuracy).alias("_t"),
     )
@@ -302,6 +296,8 @@ def trip_duration_profile(trips: DataFrame, accuracy: int = QUARTILE_ACCURACY) -
         "service",
         "pickup_month",
         "trips",
+        "backward_trips",
+        "day_long_trips",
         *[F.col("_d")[i].alias(f"duration_min_p{q}") for i, q in enumerate((25, 50, 75))],
         *[F.col("_t")[i].alias(f"distance_p{q}") for i, q in enumerate((25, 50, 75))],
     )

@@ -1,11 +1,9 @@
-"""The zone lookup: reading it with inferred types and missing-value tokens.
+"""The zone lookup: reading it with fixed types and missing-value tokens.
 
 The lookup is a small CSV. Every field that equals a missing-value token
 (see :data:`tripkit.schemas.MISSING_VALUE_TOKENS`) becomes NULL; everything
-else keeps its case, spaces and Unicode. Column types are then inferred from
-the remaining values in one aggregate pass: a column whose values all read
-as integers is ``bigint``, one whose values all read as numbers is
-``double``, anything else stays text.
+else keeps its case, spaces and Unicode. ``LocationID`` is ``bigint``; all other
+columns are text, also when every value looks like a number.
 """
 
 from __future__ import annotations
@@ -14,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from tripkit.functions.casting import missing_token_to_null, nan_to_null, text_to_long
+from tripkit.functions.casting import missing_token_to_null
 
 
 def null_missing_tokens(df: DataFrame) -> DataFrame:
@@ -25,37 +23,8 @@ def null_missing_tokens(df: DataFrame) -> DataFrame:
     )
 
 
-def infer_text_types(df: DataFrame) -> DataFrame:
-    """Type each text column as bigint, double or string from its values.
-
-    One aggregate reads every column once; a column with no value at all
-    stays text. Integral text such as '7.0' counts as an integer.
-    """
-    text_cols = [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
-    if not text_cols:
-        return df
-    probes = []
-    for i, c in enumerate(text_cols):
-        v = F.col(c)
-        d = v.try_cast("double")
-        probes += [
-            F.count(v).alias(f"n{i}"),
-            F.count(d).alias(f"d{i}"),
-            F.count(F.when(d.isNotNull() & ((d % 1) == 0) & (F.abs(d) < 9.2e18), 1)).alias(f"l{i}"),
-        ]
-    stats = df.agg(*probes).first()
-    out = []
-    for i, c in enumerate(text_cols):
-        n, d, integral = stats[f"n{i}"], stats[f"d{i}"], stats[f"l{i}"]
-        if n and integral == n:
-            out.append((c, text_to_long(c)))
-        elif n and d == n:
-            out.append((c, nan_to_null(F.col(c).try_cast("double"))))
-    return df.withColumns(dict(out)) if out else df
-
-
 def read_zone_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a zone lookup CSV with a header, tokens to NULL, types inferred."""
+    """Read a zone lookup CSV with a header, tokens to NULL, ``LocationID`` as bigint, the rest as text."""
     raw = (
         spark.read.option("header", True)
         .option("inferSchema", False)
@@ -63,7 +32,7 @@ def read_zone_csv(spark: SparkSession, path: str) -> DataFrame:
         .option("mode", "FAILFAST")
         .csv(path)
     )
-    return infer_text_types(null_missing_tokens(raw))
+    return zones_from_table(raw)
 
 
 def zones_from_table(zones: DataFrame) -> DataFrame:
