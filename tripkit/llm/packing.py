@@ -108,16 +108,28 @@ def improve(lengths: np.ndarray, bins: np.ndarray, capacity: int, patience: int
     The emptiest bin gives a document away to a bin with room, or exchanges one
     for a shorter one, or two for one, of a fuller bin. Each step moves weight from
     an emptier to a fuller bin, so the sum of squared fills grows and the search ends.
-    It also ends after ``patience`` bins in a row that could not be emptied.
+    It ends at the fewest bins that can hold all documents, after two rounds that
+    emptied no bin, and a round ends after ``patience`` bins that could not be emptied.
     """
     bins = bins.copy()
     fills = np.bincount(bins, weights=lengths).astype(np.int64)
-    loose = fills[bins] < capacity  # documents of full bins never move
-    items = np.flatnonzero(loose)
-    sizes, failed = lengths[items].astype(np.int64), 0
+    fewest, idle = -(-int(lengths.sum()) // capacity), 0
+    while idle < 2 and np.count_nonzero(fills) > fewest:
+        before = np.count_nonzero(fills)
+        items = np.flatnonzero(fills[bins] < capacity)  # documents of full bins never move
+        _round(items, lengths[items].astype(np.int64), lengths, bins, fills, capacity, patience)
+        idle = 0 if np.count_nonzero(fills) < before else idle + 1
+    return np.unique(bins, return_inverse=True)[1].astype(np.int64)
+
+
+def _round(items, sizes, lengths, bins, fills, capacity, patience):
+    """Try to empty each bin once, the emptiest first."""
+    failed = 0
     for source in np.argsort(fills, kind="stable").tolist():
-        if failed >= patience or fills[source] >= capacity:
+        if failed >= patience:
             break
+        if not 0 < fills[source] < capacity:
+            continue
         while fills[source]:
             step = _step(items, sizes, bins, fills, source, capacity)
             if step is None:
@@ -128,9 +140,6 @@ def improve(lengths: np.ndarray, bins: np.ndarray, capacity: int, patience: int
             shift = int(lengths[given].sum() - lengths[taken].sum())
             fills[target] += shift
             fills[source] -= shift
-        else:
-            failed = 0
-    return np.unique(bins, return_inverse=True)[1].astype(np.int64)
 
 
 def _step(items, sizes, bins, fills, source, capacity):
