@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from tripkit.plans import quality, questions, reports
+from tripkit.plans import models, quality, questions, reports
 
 
 def plan_text(df) -> str:
@@ -37,6 +37,24 @@ def test_pickup_zone_filter_reaches_the_scan(spark, sf001):
     assert "EqualTo(PULocationID,74)" in plan
 
 
+@pytest.mark.parametrize(
+    "run,pushed",
+    [
+        (reports.run_long_distance_trips, "GreaterThanOrEqual(trip_distance,100.0)"),
+        (reports.run_zero_fare_by_vendor, "EqualTo(fare_amount,0.0)"),
+        (reports.run_negative_amount_trips, "LessThan(total_amount,0.0)"),
+    ],
+    ids=lambda x: getattr(x, "__name__", ""),
+)
+def test_thresholds_reach_the_scan(spark, sf001, run, pushed):
+    assert pushed in plan_text(run(spark, sf001))
+
+
+def test_not_null_checks_of_a_model_share_a_scan(spark, sf001):
+    plan = plan_text(models.run_declared_checks(spark, sf001))
+    assert plan.count("yellow_trips.parquet") == 2  # the trips, and those of one year
+
+
 @pytest.mark.parametrize(
     "run",
     [

@@ -8,6 +8,7 @@ from table_rows import assert_same_rows, duck
 from tripkit.plans import models as m
 from tripkit.plans import quality as qa
 from tripkit.plans import reports as r
+from tripkit.plans import scorecards as s
 
 CASES = [
     (r.run_conformed_trips, r.CONFORMED_TRIPS_QUERY_SQL, False),
@@ -32,6 +33,9 @@ CASES = [
     (r.run_yellow_green_zone_share, r.YELLOW_GREEN_ZONE_SHARE_SQL, False),
     (r.run_zone_hour_demand, r.ZONE_HOUR_DEMAND_SQL, False),
     (r.run_tip_rate_by_payment_hour, r.TIP_RATE_BY_PAYMENT_HOUR_SQL, False),
+    (s.run_vendor_month_scorecard, s.VENDOR_MONTH_SCORECARD_SQL, False),
+    (s.run_airport_trip_summary, s.AIRPORT_TRIP_SUMMARY_SQL, False),
+    (s.run_zone_taxi_balance, s.ZONE_TAXI_BALANCE_SQL, False),
     (qa.run_check_unique_zone_ids, qa.CHECK_UNIQUE_ZONE_IDS_SQL, False),
     (qa.run_check_not_null_trip_fields, qa.CHECK_NOT_NULL_TRIP_FIELDS_SQL, False),
     (qa.run_check_not_null_zone_names, qa.CHECK_NOT_NULL_ZONE_NAMES_SQL, False),

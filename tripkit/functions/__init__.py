@@ -1,42 +1 @@
 """Column-expression helpers: typing, wall-clock time and exact sums."""
-
-from tripkit.functions.casting import (
-    declared_sql,
-    double_to_long,
-    missing_token_to_null,
-    nan_to_null,
-    text_to_double,
-    text_to_long,
-    text_to_timestamp,
-)
-from tripkit.functions.sums import as_fixed, exact_sum
-from tripkit.functions.timefns import (
-    date_between,
-    date_literal,
-    in_time_range,
-    in_year,
-    month_label,
-    month_start,
-    on_date,
-    timestamp_literal,
-)
-
-__all__ = [
-    "as_fixed",
-    "date_between",
-    "date_literal",
-    "declared_sql",
-    "double_to_long",
-    "exact_sum",
-    "in_time_range",
-    "in_year",
-    "missing_token_to_null",
-    "month_label",
-    "month_start",
-    "nan_to_null",
-    "on_date",
-    "text_to_double",
-    "text_to_long",
-    "text_to_timestamp",
-    "timestamp_literal",
-]

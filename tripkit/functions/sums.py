@@ -28,11 +28,3 @@ def exact_sum(c: Column, scale: int = 2) -> Column:
     NULL values are skipped; the sum is NULL when the group has no value.
     """
     return F.sum(as_fixed(c, scale)).cast("double")
-
-
-def fixed_sum(c: Column) -> Column:
-    """Sum of an already fixed-scale column, kept as a decimal.
-
-    Used to pre-aggregate before a join and sum the partial sums afterwards.
-    """
-    return F.sum(c)

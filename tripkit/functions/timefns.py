@@ -68,6 +68,11 @@ def month_start(ts: Column) -> Column:
     return F.trunc(F.to_date(ts), "month")
 
 
+def outside_file_month(ts: Column, file_month: Column) -> Column:
+    """Whether a time is missing or not in the month that 'yyyy-MM' text names."""
+    return ts.isNull() | ~month_start(ts).eqNullSafe(file_month.try_cast("date"))
+
+
 def wall_seconds(ts: Column) -> Column:
     """Seconds since 1970-01-01 00:00:00 of a wall-clock timestamp, zone-free.
 

@@ -69,11 +69,12 @@ def conform_declared(
     return df.selectExpr(*[f"{typed[c]} AS {quote(c)}" if c in typed else quote(c) for c in names])
 
 
-def conformed_trips(df: DataFrame, service: str) -> DataFrame:
+def conformed_trips(df: DataFrame, service: str, extra: dict[str, str] | None = None) -> DataFrame:
     """One service's trips under the shared names and types.
 
     Adds ``service``; keeps ``file_month`` when the input has it (NULL
-    otherwise). Columns outside the shared set are not carried.
+    otherwise). Columns outside the shared set are not carried, except those
+    that ``extra`` names, given as SQL over the input.
     """
     typed = typed_columns(df, service, strict_time=False)
     exprs = {
@@ -84,7 +85,8 @@ def conformed_trips(df: DataFrame, service: str) -> DataFrame:
     }
     for source, target in CONFORMED_NAMES.items():
         exprs[target] = typed[source]
-    return df.selectExpr(*[f"{exprs[c]} AS {c}" for c in CONFORMED_COLUMNS])
+    further = [f"{sql} AS {name}" for name, sql in (extra or {}).items()]
+    return df.selectExpr(*[f"{exprs[c]} AS {c}" for c in CONFORMED_COLUMNS], *further)
 
 
 def conformed_union(yellow: DataFrame, green: DataFrame) -> DataFrame:

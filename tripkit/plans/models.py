@@ -19,13 +19,13 @@ one violation, since that model keeps its NULL row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripkit.schemas import MISSING_VALUE_TOKENS
 
 from tripkit.functions.timefns import in_year
-from tripkit.operators.checks import check_not_null, check_unique
+from tripkit.operators.checks import check_unique
 from tripkit.operators.conform import conformed_trips
 from tripkit.sources import tables
 from tripkit.sources.zones import zones_from_table
@@ -64,26 +64,31 @@ def second_starter_model(spark: SparkSession, first: str) -> DataFrame:
     return spark.table(first).where(F.col("id") == 1)
 
 
+def _described(model: str, column: str, test: str) -> Column:
+    return F.struct(F.lit(model).alias("model"), F.lit(column).alias("column"), F.lit(test).alias("test")).alias("check")
+
+
 def run_checks(spark: SparkSession, checks: list[tuple[str, str, str]]) -> DataFrame:
     """Evaluate ``(model, column, test)`` checks; ``test`` is 'unique' or 'not_null'.
 
     Returns one row per check with ``failures``, the number of violating
-    rows (for 'unique': the number of repeated values), and ``passed``.
+    rows (for 'unique': the number of repeated values), and ``passed``. All
+    not-null checks of a model share one scan of it.
     """
     counted = []
+    required: dict[str, list[str]] = {}
     for model, column, test in checks:
-        table = spark.table(model)
         if test == "unique":
-            violations = check_unique(table, column)
+            repeated = check_unique(spark.table(model), column).agg(F.count(F.lit(1)).alias("failures"))
+            counted.append(repeated.select(_described(model, column, test), "failures").select("check.*", "failures"))
         elif test == "not_null":
-            violations = check_not_null(table, column)
+            required.setdefault(model, []).append(column)
         else:
             raise ValueError(f"unknown check {test!r}")
-        counted.append(
-            violations.agg(F.count(F.lit(1)).alias("failures")).select(
-                F.lit(model).alias("model"), F.lit(column).alias("column"), F.lit(test).alias("test"), "failures"
-            )
-        )
+    for model, columns in required.items():
+        missing = spark.table(model).agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in columns])
+        each = F.array(*[F.struct(_described(model, c, "not_null"), F.col(c).alias("failures")) for c in columns])
+        counted.append(missing.select(F.inline(each)).select("check.*", "failures"))
     result = counted[0]
     for more in counted[1:]:
         result = result.unionByName(more)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripkit.functions.sums import as_fixed, exact_sum
-from tripkit.functions.timefns import in_time_range, month_label, month_start, wall_seconds
+from tripkit.functions.timefns import in_time_range, month_label, month_start, outside_file_month, wall_seconds
 from tripkit.operators.conform import conformed_trips, conformed_union
 from tripkit.operators.joins import join_zone
 from tripkit.plans.questions import DISTANCE_CAP, MONTH_WINDOW, TOP_K
@@ -64,11 +64,11 @@ def late_file_rows(trips: DataFrame) -> DataFrame:
 
     A NULL pickup gives a NULL pickup month, which always counts.
     """
-    pickup_month = month_label(F.col("pickup_ts"))
     return (
-        trips.where(pickup_month.isNull() | (pickup_month != F.col("file_month")))
-        .groupBy("service", "file_month", pickup_month.alias("pickup_month"))
+        trips.where(outside_file_month(F.col("pickup_ts"), F.col("file_month")))
+        .groupBy("service", "file_month", month_start(F.col("pickup_ts")).alias("_month"))
         .agg(F.count(F.lit(1)).alias("rows"))
+        .select("service", "file_month", month_label(F.col("_month")).alias("pickup_month"), "rows")
     )
 
 
@@ -179,7 +179,6 @@ def monthly_quality_summary(trips: DataFrame, cap: float = DISTANCE_CAP) -> Data
     capped-out distances, zero fares, negative totals, drop-off before
     pickup, and a pickup outside the file's month (or none). One aggregate.
     """
-    pickup_month = month_label(F.col("pickup_ts"))
 
     def rows_where(condition) -> F.Column:
         return F.count(F.when(condition, 1))
@@ -193,7 +192,7 @@ def monthly_quality_summary(trips: DataFrame, cap: float = DISTANCE_CAP) -> Data
         rows_where(F.col("fare_amount") == 0).alias("zero_fare"),
         rows_where(F.col("total_amount") < 0).alias("negative_total"),
         rows_where(F.col("dropoff_ts") < F.col("pickup_ts")).alias("backward"),
-        rows_where(pickup_month.isNull() | (pickup_month != F.col("file_month"))).alias("off_month_pickup"),
+        rows_where(outside_file_month(F.col("pickup_ts"), F.col("file_month"))).alias("off_month_pickup"),
     )
 
 
@@ -306,8 +305,9 @@ def trip_duration_profile(trips: DataFrame, accuracy: int = QUARTILE_ACCURACY) -
 # --- runs over a folder of tables -------------------------------------------
 
 
-def _yellow(spark: SparkSession, folder: str) -> DataFrame:
-    return conformed_trips(tables.yellow_trips(spark, folder), "yellow")
+def _yellow(spark: SparkSession, folder: str, stored: str = "true") -> DataFrame:
+    """Yellow trips; ``stored`` is a condition on the stored columns, which the scan can use."""
+    return conformed_trips(tables.yellow_trips(spark, folder).where(stored), "yellow")
 
 
 def _green(spark: SparkSession, folder: str) -> DataFrame:
@@ -339,7 +339,9 @@ def run_ratecode_trip_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_long_distance_trips(spark: SparkSession, folder: str) -> DataFrame:
-    return long_distance_trips(_both(spark, folder))
+    far = f"trip_distance >= {DISTANCE_CAP}"
+    yellow, green = tables.yellow_trips(spark, folder), tables.green_trips(spark, folder)
+    return long_distance_trips(conformed_union(yellow.where(far), green.where(far)))
 
 
 def run_late_file_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -383,11 +385,11 @@ def run_vendor_dropoff_day_trips(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_zero_fare_by_vendor(spark: SparkSession, folder: str) -> DataFrame:
-    return zero_fare_by_vendor(_yellow(spark, folder))
+    return zero_fare_by_vendor(_yellow(spark, folder, "fare_amount = 0"))
 
 
 def run_negative_amount_trips(spark: SparkSession, folder: str) -> DataFrame:
-    return negative_amount_trips(_yellow(spark, folder))
+    return negative_amount_trips(_yellow(spark, folder, "total_amount < 0"))
 
 
 def run_backward_trips_count(spark: SparkSession, folder: str) -> DataFrame:

@@ -45,8 +45,9 @@ FROM taxi_zones
 _MONEY_SQL = ",\n       ".join(f"{double_sql(c)} AS {c}" for c in MONEY_COLUMNS)
 
 
-def conformed_sql(service: str) -> str:
-    """SQL for one service's trips under the shared column names."""
+def conformed_sql(service: str, airport_fee: str | None = None) -> str:
+    """SQL for one service's trips under the shared column names, on request with an airport fee."""
+    further = f", {airport_fee} AS airport_fee" if airport_fee else ""
     prefix = "tpep" if service == "yellow" else "lpep"
     table = f"{service}_trips"
     return f"""
@@ -62,7 +63,7 @@ SELECT '{service}' AS service,
        CAST(DOLocationID AS BIGINT) AS do_location_id,
        {as_bigint_sql('payment_type')} AS payment_type,
        {_MONEY_SQL},
-       file_month
+       file_month{further}
 FROM {table}
 """
 
