@@ -12,6 +12,7 @@ import pytest
 
 from tripkit.llm.decontamination import find_contamination
 from tripkit.llm.embedding_duplicates import embedding_duplicates, linked_pairs
+from tripkit.llm.frequent import join_dealt
 from tripkit.llm.language import UNDETERMINED, identify_languages, learn_languages
 from tripkit.llm.licenses import NOTICES, scan_licenses
 from tripkit.llm.near_duplicates import near_duplicates
@@ -115,6 +116,14 @@ def test_contamination_marks_words_inside_windows(spark, block_bytes):
     assert sum(x[3] for x in expected.values()) == 3
 
 
+def test_dealt_join_equals_a_plain_join(spark):
+    rows = spark.createDataFrame([(k, 1 if k % 3 else k % 50) for k in range(900)] + [(900, None)], "id long, key long")
+    facts = rows.where("key <> 6").groupBy("key").count().selectExpr("key", "count AS uses", "key * 2 AS told")
+    dealt = join_dealt(rows, facts, ["key"], ["id"], busiest=3, parts=4)
+    plain = rows.join(facts.drop("uses"), "key")
+    assert sorted(map(tuple, dealt.select(*plain.columns).collect())) == sorted(map(tuple, plain.collect()))
+
+
 def test_repeated_passages_go_and_all_else_stays(spark):
     rng = random.Random(9)
     shared, long = prose(rng, 50), prose(rng, 90)

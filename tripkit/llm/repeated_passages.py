@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripkit.llm import wordcodes
+from tripkit.llm.frequent import join_dealt
 from tripkit.session import stored
 
 #: Bytes of an anchor.
@@ -47,16 +48,18 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
         F.col(id_col).alias("id"), text.alias("text"), F.xxhash64(text).alias("code"), F.octet_length(text).alias("n_bytes")
     )
     segments = stored(_segments(rows, length), "segments")
-    anchors = segments.groupBy("anchor").agg(
-        F.count("*").alias("uses"), (F.min("content") != F.max("content")).alias("mixed")
-    ).where("uses > 1")
-    shared = stored(segments.join(anchors.select("anchor", "mixed"), "anchor"), "shared")
+    anchors = stored(
+        segments.groupBy("anchor").agg(F.count("*").alias("uses"), (F.min("content") != F.max("content")).alias("mixed"))
+        .where("uses > 1"),
+        "anchors",
+    )
+    shared = stored(join_dealt(segments, anchors, ["anchor"], ["code", "id", "first"]), "shared")
     place = F.struct("code", "n_bytes", "id", "first", "starts")
     contents = stored(
         shared.groupBy("anchor", "content", "mixed").agg(F.count("*").alias("copies"), F.min(place).alias("place")), "contents"
     )
-    again = contents.where("copies > 1").select("anchor", "content")
-    whole = shared.join(again, ["anchor", "content"], "left_semi").select(
+    again = contents.where("copies > 1").select("anchor", "content", F.col("copies").alias("uses"))
+    whole = join_dealt(shared, again, ["anchor", "content"], ["code", "id", "first"]).select(
         "code", "n_bytes", F.col("first").alias("begin"), F.expr(f"first + starts - 1 + {length}").alias("end")
     )
     parts = _compared(rows, contents.where("mixed"), length)
