@@ -211,6 +211,16 @@ def test_languages_and_quality_are_learned(spark):
     assert 0 <= scored[900]["score"] <= 1
 
 
+def test_languages_of_many_copies_are_learned(spark):
+    rng = random.Random(6)
+    own = {"aa": "thing house water stone bread light".split(), "bb": "zulo kepa mirro vanta polli sergu".split()}
+    texts = {lang: [" ".join(rng.choice(own[lang]) for _ in range(30)) for _ in range(n)] for lang, n in (("aa", 3), ("bb", 60))}
+    rows = [(text, "aa") for text in texts["aa"] for _ in range(400)] + [(text, "bb") for text in texts["bb"]]
+    model = learn_languages(spark.createDataFrame(rows, "text string, lang string"), texts_per_language=6)
+    found = identify_languages(table(spark, texts["aa"] + texts["bb"]), model).orderBy("id").collect()
+    assert [r["language"] for r in found] == ["aa"] * 3 + ["bb"] * 60
+
+
 def test_empty_tables_give_empty_results(spark, tmp_path):
     docs, templates = table(spark, ["x"]).where("false"), spark.createDataFrame(NOTICES, "license string, notice string")
     benchmark = spark.createDataFrame([], "item_id long, text string")

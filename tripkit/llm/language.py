@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripkit.llm import wordcodes
@@ -35,27 +35,30 @@ def learn_languages(
 ) -> LanguageModel:
     """Learn the languages that ``lang_col`` names from a bounded sample.
 
-    Of each language about ``texts_per_language`` texts are drawn by a hash of the
-    text, and of each text one run of ``words_per_text`` words at a hashed place.
+    Of each language the first ``texts_per_language`` distinct texts in the order of
+    a hash are drawn, and of each text one run of ``words_per_text`` words at a hashed place.
     The runs are chained in random order, so the model also sees text that
     switches between languages and learns how rarely it does. Rows whose text or
     language is null teach nothing.
     """
     rows = docs.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where("text IS NOT NULL AND lang IS NOT NULL")
-    counts = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    rows = rows.withColumn("code", F.xxhash64("text", F.lit(seed)))
+    counts = {r["lang"]: r["n"] for r in rows.select("lang", "code").distinct().groupBy("lang").agg(F.count("*").alias("n")).collect()}
     languages = sorted(counts)
     if not languages:
         return LanguageModel([], np.zeros((FEATURES, 0), np.float32), np.zeros((0, 0)))
     spark = docs.sparkSession
-    share = spark.createDataFrame([(k, texts_per_language / n) for k, n in counts.items()], "lang string, share double")
-    chance = F.pmod(F.xxhash64("text", F.lit(seed)), F.lit(1 << 30)) / (1 << 30)
+    # Twice the share that is needed holds the first texts for certain, and few others.
+    share = spark.createDataFrame([(k, 2 * texts_per_language / n + 100 / n) for k, n in counts.items()], "lang string, share double")
+    chance = F.pmod("code", F.lit(1 << 30)) / (1 << 30)
     words = F.split("text", r"\s+")
     place = F.pmod(F.xxhash64("text"), F.greatest(F.size("words") - words_per_text, F.lit(1))).cast("int") + 1
     sample = (
-        rows.join(F.broadcast(share), "lang").where(chance < F.col("share")).withColumn("words", words)
-        .select("lang", F.array_join(F.slice("words", place, words_per_text), " ").alias("text"))
+        rows.withColumn("chance", chance).join(F.broadcast(share), "lang").where("chance < share").withColumn("words", words)
+        .select("lang", "chance", "code", F.array_join(F.slice("words", place, words_per_text), " ").alias("text")).distinct()
     )
-    drawn = sorted((r["lang"], r["text"]) for r in sample.collect())
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy("chance", "code"))
+    drawn = sorted((r["lang"], r["text"]) for r in sample.withColumn("rank", rank).where(F.col("rank") <= texts_per_language).collect())
     return _fit(languages, drawn, epochs, np.random.default_rng(seed))
 
 
