@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import textwrap
 
 import numpy as np
 import pytest
@@ -164,6 +165,24 @@ def test_license_lines_match_their_notice(spark):
     assert found == [(6, 1, "Apache-2.0"), (8, 0, "GPL-2.0")]
 
 
+def test_licence_texts_match_across_lines_and_within_them(spark):
+    texts = dict(NOTICES)  # the last and longest notice of each licence
+    wrapped = [" * " + line for line in textwrap.wrap(texts["MIT"], 76)]
+    rows = [
+        "Some code\n\n" + "\n".join(wrapped) + "\n\nint main", texts["MIT"].replace("AUTHORS OR ", ""), textwrap.fill(texts["BSD-3-Clause"], 80),
+        "Copyright 2020 Example Inc. All rights reserved.", textwrap.fill(texts["GPL-3.0"], 70), "The rights of all were reserved.",
+        "Released under the MIT\nLicense. " + prose(random.Random(1), 900) + "\nLicensed under CC BY 4.0. All rights reserved.",
+    ]
+    templates = spark.createDataFrame(NOTICES, "license string, notice string")
+    found = sorted(scan_licenses(table(spark, rows), templates).collect())
+    assert [(r["id"], r["line"], r["license"]) for r in found] == [
+        (0, 2, "MIT"), (1, 0, "MIT"), (2, 0, "BSD-3-Clause"), (3, 0, "Proprietary"), (4, 0, "GPL-3.0"),
+        (6, 0, "MIT"), (6, 2, "CC-BY-4.0"), (6, 2, "Proprietary"),
+    ]
+    assert found[0]["notice"] == "\n".join(wrapped)[3:] and found[0]["similarity"] == 1 and 0.98 < found[1]["similarity"] < 1
+    assert found[3]["notice"] == "All rights reserved." and found[5]["notice"] == "Released under the MIT\nLicense."
+
+
 def test_tokens_are_counted_once_and_packed_without_gaps(spark, tmp_path):
     from tokenizers import Tokenizer
 
