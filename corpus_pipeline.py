@@ -19,10 +19,18 @@ from tripkit.session import stored
 from tripkit.sources.tables import read_table
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The documents whose ids are not among the rejected ones; rows without an id stay."""
-    ids = stored(rejected.select(F.col("id").alias("doc_id")).where("doc_id IS NOT NULL").distinct(), "rejected")
-    return docs.join(ids, "doc_id", "left_anti").select(*docs.columns)
+#: The key that tells rows apart within a stage, also those that share an id or have none.
+ROW = "_row"
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    """The documents with a unique key each, stored so that the keys stay the same."""
+    return stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "rows")
+
+
+def _without(rows: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The keyed documents whose own keys are not among the rejected ones."""
+    return rows.join(stored(rejected.select(F.col("id").alias(ROW)), "rejected"), ROW, "left_anti").drop(ROW)
 
 
 def with_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -33,17 +41,23 @@ def with_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
     model = learn_languages(docs)
     if not model.languages:
         return docs
-    return _without(docs, identify_languages(docs, model).where(F.col("language") == UNDETERMINED))
+    rows = _keyed(docs)
+    return _without(rows, identify_languages(rows, model, ROW).where(F.col("language") == UNDETERMINED))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group that shares 80 % of its five-word shingles: the one with the smallest id."""
-    return _without(docs, near_duplicates(docs, width=5, percent=80).where("NOT kept"))
+    rows = _keyed(docs)
+    found = near_duplicates(rows, ROW, width=5, percent=80).join(rows.select("doc_id", F.col(ROW).alias("id")), "id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "id"))
+    kept = stored(found.groupBy("component_id").agg(first.alias("first")).select(F.col("first.id").alias(ROW)), "kept")
+    return rows.join(kept, ROW, "left_semi").drop(ROW)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents of which less than 5 % of the words are passages of the benchmark."""
-    return _without(docs, find_contamination(docs, read_table(spark, folder, "benchmark")).where("contaminated"))
+    rows = _keyed(docs)
+    return _without(rows, find_contamination(rows, read_table(spark, folder, "benchmark"), ROW).where("contaminated"))
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
