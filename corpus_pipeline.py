@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripkit.llm.decontamination import find_contamination
-from tripkit.llm.language import UNDETERMINED, identify_languages, learn_languages
+from tripkit.llm.language import UNDETERMINED, has_letter, identify_languages, learn_languages
 from tripkit.llm.near_duplicates import near_duplicates
 from tripkit.llm.packing import pack
 from tripkit.llm.personal_data import mask_personal_data
@@ -34,15 +34,17 @@ def _without(rows: DataFrame, rejected: DataFrame) -> DataFrame:
 
 
 def with_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents in a language that can be told; texts without a letter go.
+    """Documents with a letter in them; those that name no language get the one that their words tell.
 
-    Where no document names its language there is nothing to learn from, and all stay.
+    Where no document names its language there is nothing to learn from, and none gets one.
     """
     model = learn_languages(docs)
     if not model.languages:
-        return docs
+        return docs.where(has_letter("text"))
     rows = _keyed(docs)
-    return _without(rows, identify_languages(rows, model, ROW).where(F.col("language") == UNDETERMINED))
+    told = identify_languages(rows, model, ROW).where(F.col("language") != UNDETERMINED)
+    told = stored(told.select(F.col("id").alias(ROW), "language"), "languages")
+    return rows.join(told, ROW).withColumn("lang", F.coalesce("lang", "language")).select(*docs.columns)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -34,3 +34,14 @@ def test_each_row_gets_its_own_decision(spark, tmp_path):
 
     docs = documents(spark, [(None, "12 34", "aa"), (5, "12 34", "aa"), (5, clean, "aa")])
     assert left(corpus_pipeline.with_language(spark, docs, "")) == [(5, clean)]
+
+
+def test_missing_languages_are_filled_and_texts_without_a_letter_go(spark):
+    own = {"aa": "thing house water stone bread light", "bb": "zulo kepa mirro vanta polli sergu"}
+    rows = [(k, " ".join(random.Random(k).choices(own[lang].split(), k=30)), lang) for k, lang in enumerate(["aa", "bb"] * 40)]
+    docs = documents(spark, [*rows, (900, own["aa"], None), (901, own["bb"], None), (902, "12 34", None), (903, None, "aa")])
+    found = {r["doc_id"]: r["lang"] for r in corpus_pipeline.with_language(spark, docs, "").collect()}
+    assert found == {k: lang for k, _, lang in rows} | {900: "aa", 901: "bb"}
+
+    unnamed = documents(spark, [(1, own["aa"], None), (2, "12 34", None), (3, None, None)])
+    assert left(corpus_pipeline.with_language(spark, unnamed, "")) == [(1, own["aa"])]
