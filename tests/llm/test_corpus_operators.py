@@ -158,6 +158,14 @@ def test_personal_data_has_its_forms_and_what_surrounds_them(spark):
     assert masked[0] is None and masked[3] == "é <CARD> or <PHONE>" and masked[14] == "member <ID> joined" and masked[4] == texts[4]
 
 
+def test_every_form_of_personal_data_teaches_both_sides(spark):
+    texts = [f"member {w}@site.example, {w}" for w in WORDS[:9]] + [f"dial +1 (743) 555-382{k} {w}" for k, w in enumerate(WORDS[:9])]
+    texts += [f"{w} +1 (988) 555-248{k} answers" for k, w in enumerate(WORDS[:9])]
+    texts += ["member QX77-1204 left", "dial EXT-77120 now", "then ZZ-90817 answers", "take ROOM-4410 instead"]
+    rows = {r["id"]: [tuple(s) for s in r["identifiers"]] for r in find_personal_data(table(spark, texts)).collect()}
+    assert [rows[k] for k in range(27, 31)] == [[(7, 16)], [(5, 14)], [(5, 13)], []] and not any(rows[k] for k in range(27))
+
+
 def test_license_lines_match_their_notice(spark):
     texts = [*ODD, "Some text.\nLICENSED under the apache license - version 2.0\nmore", "All rights of way are reserved for others today", NOTICES[4][1]]
     templates = spark.createDataFrame(NOTICES, "license string, notice string")

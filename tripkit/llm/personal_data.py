@@ -63,7 +63,8 @@ def find_personal_data(
         "id", "content", "word",
         F.expr("exists(base, b -> b.start < word.end AND b.end > word.start)").alias("seed"),
     )
-    known = _vouched(words, confidence, rounds)
+    forms = rows.select(F.explode(base).alias("word"), F.lit(True).alias("seed"))
+    known = _vouched(words.where("NOT seed").select("word", "seed").union(forms), confidence, rounds)
     spans = F.collect_set(F.struct("word.start", "word.end")).alias("identifiers")
     extra = words.where("NOT seed").join(known, F.col("word.found") == F.col("instance")).groupBy("id", "content").agg(spans)
     extra = extra.withColumnsRenamed({"id": "other_id", "content": "other_content"})
@@ -82,27 +83,28 @@ _PHONE_CHECK = f"length({_DIGITS}) BETWEEN 9 AND 15"
 def _matches(name: str, possible: str, check: str) -> Column:
     """The matches of a form with their places and neighbouring words.
 
-    Places come from the lengths of the matches and of the pieces between them.
+    Places come from the lengths of the matches and of the pieces between them. What
+    stands right at a match, such as a comma, is no neighbouring word.
     """
     pattern = "r'" + {"EMAIL": EMAIL, "IP": IP, "CARD": CARD, "PHONE": PHONE, "TOKEN": TOKEN}[name] + "'"
     return F.expr(f"""
         IF({possible}, filter(aggregate(
             zip_with(zip_with(split(text, {pattern}, -1), regexp_extract_all(text, {pattern}, 0),
                               (piece, found) -> named_struct('piece', piece, 'found', found)),
-                     slice(split(text, {pattern}, -1), 2, 2147483647),
+                     slice(split(text, {pattern}, -1), 2, 2147483646),
                      (x, next) -> named_struct('piece', x.piece, 'found', x.found, 'next', next)),
             named_struct('at', 0, 'all', CAST(array() AS array<{_SPAN}>)),
             (s, x) -> named_struct(
                 'at', s.at + length(x.piece) + coalesce(length(x.found), 0),
                 'all', IF(x.found IS NULL, s.all, concat(s.all, array(named_struct(
                     'start', s.at + length(x.piece), 'end', s.at + length(x.piece) + length(x.found), 'found', x.found,
-                    'before', lower(substring_index(rtrim(translate(right(x.piece, 60), '\\n\\r\\t', '   ')), ' ', -1)),
-                    'after', lower(substring_index(ltrim(translate(left(x.next, 60), '\\n\\r\\t', '   ')), ' ', 1))))))),
+                    'before', lower(substring_index(rtrim(translate(regexp_replace(right(x.piece, 60), r'\\S+$', ''), '\\n\\r\\t', '   ')), ' ', -1)),
+                    'after', lower(substring_index(ltrim(translate(regexp_replace(left(x.next, 60), r'^\\S+', ''), '\\n\\r\\t', '   ')), ' ', 1))))))),
             s -> s.all), m -> {check}), CAST(array() AS array<{_SPAN}>)) AS {name.lower()}""")
 
 
 def _vouched(words: DataFrame, confidence: float, rounds: int) -> DataFrame:
-    """Words without a known form that confident patterns surround."""
+    """Words without a known form that confident patterns surround; seeds are the matches of the forms."""
     sides = F.array(F.concat(F.lit("< "), "word.before"), F.concat(F.lit("> "), "word.after"))
     edges = stored(
         words.select(F.col("word.found").alias("instance"), "seed", F.explode(sides).alias("pattern"))
