@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tripkit.llm.decontamination import find_contamination, items_digest
 from tripkit.llm.embedding_duplicates import embedding_duplicates
+from tripkit.llm.host_rules import judge_documents
 from tripkit.llm.language import identify_languages, learn_languages
 from tripkit.llm.licenses import NOTICES, scan_licenses
 from tripkit.llm.near_duplicates import near_duplicates
@@ -103,3 +104,11 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What stays of every document without the 200-byte strings that also occur elsewhere."""
     cut = remove_repeated_passages(read_table(spark, folder, "documents"), length=200)
     return cut.select(F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", "kept_sha256")
+
+
+def documents_by_host_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of every text, and whether it and the source it comes from pass the quality rules."""
+    return judge_documents(read_table(spark, folder, "documents"), host_col="source").select(
+        F.col("id").alias("doc_id"), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        F.col("text_failed").alias("base_failed"), "kept", "host_failed",
+    )
