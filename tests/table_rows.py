@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import duckdb
 
-TABLE_NAMES = ("yellow_trips", "green_trips", "yellow_trips_text", "taxi_zones")
+TABLE_NAMES = (
+    "yellow_trips", "green_trips", "yellow_trips_text", "yellow_trips_text_resent", "yellow_trips_2025", "taxi_zones",
+)
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

@@ -5,10 +5,11 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql.types import StringType
 
-from tripkit.functions.casting import text_to_long, text_to_timestamp
+from tripkit.functions.casting import declared_sql, text_to_timestamp
 from tripkit.plans import landing
-from tripkit.schemas import YELLOW_COLUMN_ORDER
+from tripkit.schemas import MISSING_VALUE_TOKENS, YELLOW_COLUMN_ORDER
 from tripkit.sources.zones import read_zone_csv
 from tripkit.streaming import landing as stream_landing
 
@@ -56,18 +57,18 @@ def test_the_stream_lands_months_whose_column_types_differ(spark, tmp_path, kind
     assert dict(landed.dtypes)["passenger_count"] == "bigint"
 
 
-@pytest.mark.parametrize("text", ["2021", "2021-01", "2021-01-05 10:00:00+05:00", "N/A"])
+@pytest.mark.parametrize("text", ["2021", "2021-01", "2021-01-05 10:00:00+05:00"])
 def test_other_forms_of_time_fail_the_load_and_name_the_column(spark, text):
     rows = spark.createDataFrame([(text,)], "pickup string")
     with pytest.raises(Exception, match="column pickup"):
         rows.select(text_to_timestamp("pickup", strict=True)).collect()
 
 
-def test_only_empty_and_nan_fields_are_missing_numbers(spark):
-    rows = spark.createDataFrame([("",), ("NaN",), ("2.0",), (None,)], "n string")
-    assert [r[0] for r in rows.select(text_to_long("n")).collect()] == [None, None, 2, None]
-    with pytest.raises(Exception, match="column n"):
-        spark.createDataFrame([("N/A",)], "n string").select(text_to_long("n")).collect()
+@pytest.mark.parametrize("kind,value", [("bigint", 2), ("double", 2.0), ("string", "2"), ("timestamp_ntz", NOON)])
+def test_missing_value_tokens_are_null_in_every_declared_type(spark, kind, value):
+    texts = [*MISSING_VALUE_TOKENS, None, str(value)]
+    rows = spark.createDataFrame([(text,) for text in texts], "n string")
+    assert [r[0] for r in rows.selectExpr(declared_sql("n", StringType(), kind)).collect()] == [None] * (len(texts) - 1) + [value]
 
 
 def test_a_zone_named_like_a_number_stays_text(spark, tmp_path):

@@ -69,18 +69,13 @@ def decimal_to_long_sql(e: str, column_name: str) -> str:
     return f"(CASE WHEN {bad} THEN {_fail_sql(column_name, 'value is not an integer', e)} ELSE CAST({e} AS BIGINT) END)"
 
 
-def missing_field_sql(e: str) -> str:
-    """Trip files leave a missing field empty or write 'NaN'; any other text is a value."""
-    return f"(CASE WHEN {e} IN ('', 'NaN') THEN CAST(NULL AS STRING) ELSE {e} END)"
-
-
 def text_to_long_sql(e: str, column_name: str) -> str:
     """Integral text ('2', '2.0') to bigint; missing fields to NULL; other text fails.
 
     The text goes through a wide decimal so that '2.0' is accepted and '2.5'
     rejected without any rounding on the way.
     """
-    s = missing_field_sql(e)
+    s = missing_token_sql(e)
     d = f"try_cast({s} AS DECIMAL(38,18))"
     return (
         f"(CASE WHEN {s} IS NOT NULL AND {d} IS NULL THEN {_fail_sql(column_name, 'not a number', s)} "
@@ -92,7 +87,7 @@ def text_to_long_sql(e: str, column_name: str) -> str:
 
 def text_to_double_sql(e: str, column_name: str) -> str:
     """Numeric text to double; missing tokens and 'NaN' to NULL; other text fails."""
-    s = missing_field_sql(e)
+    s = missing_token_sql(e)
     v = f"try_cast({s} AS DOUBLE)"
     return (
         f"(CASE WHEN {s} IS NOT NULL AND {v} IS NULL THEN {_fail_sql(column_name, 'not a number', s)} "
@@ -107,7 +102,7 @@ def text_to_timestamp_sql(e: str, column_name: str, strict: bool) -> str:
     impossible dates such as 30 February); lenient parsing gives NULL and
     keeps the row.
     """
-    s = missing_field_sql(e)
+    s = missing_token_sql(e)
     stated = f"{s} RLIKE '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}$'"
     ts = f"(CASE WHEN {stated} THEN try_cast({s} AS TIMESTAMP_NTZ) END)"
     if not strict:
@@ -151,19 +146,43 @@ def to_timestamp_sql(e: str, source_type: DataType, column_name: str, strict: bo
 
 
 def declared_sql(column_name: str, source_type: DataType, target: str, strict_time: bool = True) -> str:
-    """SQL typing one column to a declared type (bigint, double, string or timestamp_ntz)."""
+    """SQL typing one column to a declared type (bigint, double, string or timestamp_ntz).
+
+    ``strict_time`` is for fields of text files: unreadable times fail, and missing-value
+    tokens are NULL in text columns too.
+    """
     e = quote(column_name)
     if target == "bigint":
         return to_long_sql(e, source_type, column_name)
     if target == "double":
         return to_double_sql(e, source_type, column_name)
     if target == "string":
-        return e if isinstance(source_type, StringType) else f"CAST({e} AS STRING)"
+        if not isinstance(source_type, StringType):
+            return f"CAST({e} AS STRING)"
+        return missing_token_sql(e) if strict_time else e
     if target == "timestamp_ntz":
         return to_timestamp_sql(e, source_type, column_name, strict_time)
     raise ValueError(f"unsupported declared type {target!r}")
 
 
+def readable_sql(column_name: str, source_type: DataType, target: str) -> str:
+    """SQL telling whether strict typing to a declared type accepts a value; missing ones are accepted."""
+    e = quote(column_name)
+    if isinstance(source_type, StringType):
+        s = missing_token_sql(e)
+        if target == "bigint":
+            d = f"try_cast({s} AS DECIMAL(38,18))"
+            return f"({s} IS NULL OR coalesce({d} % 1 = 0 AND abs({d}) < {_LONG_LIMIT}, false))"
+        if target == "double":
+            return f"({s} IS NULL OR try_cast({s} AS DOUBLE) IS NOT NULL)"
+        if target == "timestamp_ntz":
+            return f"({s} IS NULL OR {text_to_timestamp_sql(e, column_name, strict=False)} IS NOT NULL)"
+    elif target == "bigint" and isinstance(source_type, (DoubleType, FloatType, DecimalType)):
+        v = e if isinstance(source_type, DecimalType) else nan_to_null_sql(f"CAST({e} AS DOUBLE)")
+        return f"({v} IS NULL OR ({v} % 1 = 0 AND abs({v}) < {_LONG_LIMIT}))"
+    return "true"
+
+
 # --- Column helpers ------------------------------------------------------------
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tripkit.functions.casting import declared_sql, quote, sql_text
+from tripkit.functions.casting import declared_sql, quote, readable_sql, sql_text
 from tripkit.schemas import (
     CONFORMED_COLUMNS,
     CONFORMED_NAMES,
@@ -69,6 +69,14 @@ def conform_declared(
     return df.selectExpr(*[f"{typed[c]} AS {quote(c)}" if c in typed else quote(c) for c in names])
 
 
+def rejected_columns(df: DataFrame, service: str) -> str:
+    """SQL for the names of a row's declared columns whose values cannot be read as their types."""
+    present = {f.name: f.dataType for f in df.schema.fields}
+    tests = {c: readable_sql(c, present[c], target) for c, target in declared_types(service).items() if c in present}
+    named = [f"IF({test}, NULL, {sql_text(c)})" for c, test in tests.items() if test != "true"]
+    return f"array_compact(array({', '.join(['CAST(NULL AS STRING)', *named])}))"
+
+
 def conformed_trips(df: DataFrame, service: str, extra: dict[str, str] | None = None) -> DataFrame:
     """One service's trips under the shared names and types.
 

@@ -69,3 +69,30 @@ FROM {table}
 
 
 CONFORMED_TRIPS_SQL = f"{conformed_sql('yellow')} UNION ALL {conformed_sql('green')}"
+
+
+def _text_bigint_sql(column: str) -> str:
+    return f"CAST(TRY_CAST({token_null_sql(column)} AS DECIMAL(38,18)) AS BIGINT)"
+
+
+def _text_double_sql(column: str) -> str:
+    return f"TRY_CAST({token_null_sql(column)} AS DOUBLE)"
+
+
+_TEXT_IDS = ("VendorID", "PULocationID", "DOLocationID", "passenger_count", "RatecodeID", "payment_type")
+_TEXT_TIMES = ("tpep_pickup_datetime", "tpep_dropoff_datetime")
+
+
+def typed_text_sql(table: str) -> str:
+    """SQL for CSV trip rows typed by name, without the rows that hold an unreadable field."""
+    doubles = ("trip_distance", *MONEY_COLUMNS)
+    integral = [f"({token_null_sql(c)} IS NULL OR COALESCE(TRY_CAST({token_null_sql(c)} AS DECIMAL(38,18)) % 1 = 0, false))" for c in _TEXT_IDS]
+    kinds = {**dict.fromkeys(doubles, "DOUBLE"), **dict.fromkeys(_TEXT_TIMES, "TIMESTAMP")}
+    others = [f"({token_null_sql(c)} IS NULL OR TRY_CAST({token_null_sql(c)} AS {kind}) IS NOT NULL)" for c, kind in kinds.items()]
+    return f"""
+SELECT file_month, {', '.join(f"TRY_CAST({token_null_sql(c)} AS TIMESTAMP) AS {c}" for c in _TEXT_TIMES)},
+       {', '.join(f"{_text_bigint_sql(c)} AS {c}" for c in _TEXT_IDS)},
+       {', '.join(f"{_text_double_sql(c)} AS {c}" for c in doubles)},
+       {token_null_sql('store_and_fwd_flag')} AS store_and_fwd_flag, airport_fee
+FROM {table} WHERE {' AND '.join(integral + others)}
+"""

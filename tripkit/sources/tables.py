@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 YELLOW_TRIPS = "yellow_trips"
 GREEN_TRIPS = "green_trips"
 YELLOW_TRIPS_TEXT = "yellow_trips_text"
+YELLOW_TRIPS_TEXT_RESENT = "yellow_trips_text_resent"
+YELLOW_TRIPS_2025 = "yellow_trips_2025"
 TAXI_ZONES = "taxi_zones"
 
 
