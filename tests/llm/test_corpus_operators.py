@@ -10,7 +10,9 @@ import textwrap
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
+from tripkit.llm.byte_bpe import byte_bpe
 from tripkit.llm.decontamination import find_contamination
 from tripkit.llm.embedding_duplicates import embedding_duplicates, linked_pairs
 from tripkit.llm.frequent import join_dealt
@@ -259,3 +261,18 @@ def test_empty_tables_give_empty_results(spark, tmp_path):
         embedding_duplicates(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")),
     ):
         assert result.count() == 0
+
+
+def test_long_white_space_is_encoded_as_the_tokenizer_file_says():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    library = Tokenizer.from_file(path)
+    for text in ("a" + " " * 100_007 + "b c", "\n" * 100_001, " " * 100_003 + "\n" + "x" + " " * 100_010):
+        assert byte_bpe(path).encode(text).tolist() == library.encode(text, add_special_tokens=False).ids
+    assert len(byte_bpe(path).encode("a" + " " * 2_000_000 + "b")) > 2
+
+
+def test_personal_data_in_a_long_list_of_numbers_is_found_at_its_place(spark):
+    numbers = [f"n{k} a{k}@b.example" if k % 700 == 0 else f"n{k}x" for k in range(20_000)]
+    text = " ".join(numbers)
+    [found] = find_personal_data(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect()
+    assert [text[s["start"]:s["end"]] for s in found["email"]] == re.findall(r"a[0-9]+@b.example", text)

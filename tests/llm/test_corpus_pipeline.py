@@ -45,3 +45,15 @@ def test_missing_languages_are_filled_and_texts_without_a_letter_go(spark):
 
     unnamed = documents(spark, [(1, own["aa"], None), (2, "12 34", None), (3, None, None)])
     assert left(corpus_pipeline.with_language(spark, unnamed, "")) == [(1, own["aa"])]
+
+
+def test_the_whole_pipeline_packs_clean_documents_with_columns_of_any_name(spark, tmp_path):
+    passage, clean = prose(1, 30), [prose(k) for k in range(10, 16)]
+    spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    rows = [*enumerate(clean), (90, clean[0]), (91, passage), (92, "12 34"), (93, None)]
+    docs = documents(spark, [(k, text, "aa") for k, text in rows]).drop("n_chars").selectExpr("*", "'x' AS language", "1 AS id")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    placed = corpus_pipeline.run(spark, str(tmp_path))
+    assert sorted(r["doc_id"] for r in placed.collect()) == list(range(6))
+    docs.where("false").write.mode("overwrite").parquet(str(tmp_path / "documents.parquet"))
+    assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()

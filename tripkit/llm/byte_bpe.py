@@ -7,6 +7,7 @@ that tiktoken needs; the ids are the same as those of the file's own library.
 from __future__ import annotations
 
 import json
+import re
 from functools import lru_cache
 
 import numpy as np
@@ -15,6 +16,10 @@ import tiktoken
 #: How byte-level BPE splits a text before merging.
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
+#: White space of this length is a piece that the pattern cannot match within its memory.
+LONG_SPACE = 100_000
+_LONG_SPACE = re.compile(rf"\s{{{LONG_SPACE},}}")
+
 
 def _byte_characters() -> dict[str, int]:
     """The printable character that stands for each byte in the vocabulary."""
@@ -36,6 +41,12 @@ class ByteBpe:
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a text; the strings of special tokens in it become these tokens."""
+        if len(text) > LONG_SPACE and (found := _LONG_SPACE.search(text)):
+            # All of it is one piece, but the last character before a word starts the next one.
+            end = found.end() - (found.end() < len(text))
+            space = self._encoding._encode_single_piece(text[found.start():end])
+            parts = [self.encode(text[:found.start()]), space, self.encode(text[end:])]
+            return np.concatenate([np.asarray(part, np.uint32) for part in parts])
         allowed = {s for s in self.special if s in text}
         return self._encoding.encode_to_numpy(text, allowed_special=allowed, disallowed_special=())
 

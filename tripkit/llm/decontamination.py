@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tripkit.llm import wordcodes
 from tripkit.session import stored
@@ -39,7 +40,8 @@ def find_contamination(
     hit passages in the original UTF-8 text, end exclusive) and ``contaminated``:
     whether at least ``share`` of the words are hit. Null and empty texts have no
     words. Items without words are never found; hits of items without an id count,
-    but cannot be named. Repeated items and rows are harmless.
+    but cannot be named. Repeated items and rows are harmless. An id can be of any
+    type, also a struct of the whole row, which then needs no join with the result.
 
     The benchmark is sent to the workers in blocks of at most ``block_bytes``, so
     its size is bounded for every worker; documents pass once per block.
@@ -89,10 +91,7 @@ def _automaton(block: tuple[tuple[str | None, str], ...], width: int):
 def _search(docs: DataFrame, block: list[tuple[str | None, str]], width: int) -> DataFrame:
     """Add one block's hits to those that the documents carry."""
     shared = docs.sparkSession.sparkContext.broadcast(tuple(block))
-    schema = pa.schema([
-        ("id", pa.int64()), ("text", pa.string()), ("n_words", pa.int64()), ("n_hit", pa.int64()),
-        ("items", pa.list_(pa.string())), ("spans", pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))),
-    ])
+    columns = ["id", "text", "n_words", "n_hit", "items", "spans"]
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, automaton = _automaton(shared.value, width)
@@ -114,14 +113,16 @@ def _search(docs: DataFrame, block: list[tuple[str | None, str]], width: int) ->
                     named[text] |= names
                 yield pa.RecordBatch.from_arrays(
                     [
-                        part["id"].cast(pa.int64()), part["text"], pa.array(f.counts.astype(np.int64)),
+                        part["id"], part["text"], pa.array(f.counts.astype(np.int64)),
                         pa.array(np.diff(np.concatenate(([0], np.cumsum(hit)))[f.bounds]).astype(np.int64)),
                         pa.array([sorted(x - {None}) for x in named], pa.list_(pa.string())), _spans(f, hit),
                     ],
-                    schema=schema,
+                    names=columns,
                 )
 
-    return docs.select("id", "text", "items", "spans").mapInArrow(search, f"id long, text string, {_RESULT}")
+    return docs.select("id", "text", "items", "spans").mapInArrow(
+        search, StructType([docs.schema["id"], *StructType.fromDDL(f"text string, {_RESULT}")])
+    )
 
 
 def _hits(f: wordcodes.Words, vocabulary: np.ndarray, automaton) -> tuple[np.ndarray, np.ndarray, list[set]]:

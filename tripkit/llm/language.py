@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tripkit.llm import wordcodes
 
@@ -98,8 +99,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc
                     names=["id", "language", "score", "shares"],
                 )
 
-    kind = rows.schema["id"].dataType.simpleString()
-    found = rows.mapInArrow(identify, f"id {kind}, language string, score double, shares array<double>")
+    told = StructType.fromDDL("language string, score double, shares array<double>")
+    found = rows.mapInArrow(identify, StructType([rows.schema["id"], *told]))
     labels = F.array(*map(F.lit, model.languages)) if n else F.expr("CAST(array() AS array<string>)")
     return found.withColumn("shares", F.map_from_arrays(F.slice(labels, 1, F.size("shares")), "shares"))
 

@@ -80,27 +80,40 @@ _CARD_CHECK = f"length({_DIGITS}) BETWEEN 12 AND 19 AND luhn_check({_DIGITS})"
 _PHONE_CHECK = f"length({_DIGITS}) BETWEEN 9 AND 15"
 
 
+#: Matches whose places are added up in one growing array; longer lists are cut into parts of this size.
+PART = 1000
+
+
 def _matches(name: str, possible: str, check: str) -> Column:
     """The matches of a form with their places and neighbouring words.
 
-    Places come from the lengths of the matches and of the pieces between them. What
-    stands right at a match, such as a comma, is no neighbouring word.
+    Places come from the lengths of the matches and of the pieces between them: first
+    those where each part begins, then those within the parts. What stands right at a
+    match, such as a comma, is no neighbouring word.
     """
     pattern = "r'" + {"EMAIL": EMAIL, "IP": IP, "CARD": CARD, "PHONE": PHONE, "TOKEN": TOKEN}[name] + "'"
-    return F.expr(f"""
-        IF({possible}, filter(aggregate(
-            zip_with(zip_with(split(text, {pattern}, -1), regexp_extract_all(text, {pattern}, 0),
-                              (piece, found) -> named_struct('piece', piece, 'found', found)),
-                     slice(split(text, {pattern}, -1), 2, 2147483646),
-                     (x, next) -> named_struct('piece', x.piece, 'found', x.found, 'next', next)),
-            named_struct('at', 0, 'all', CAST(array() AS array<{_SPAN}>)),
+    pieces = f"""zip_with(zip_with(split(text, {pattern}, -1), regexp_extract_all(text, {pattern}, 0),
+                          (piece, found) -> named_struct('piece', piece, 'found', found)),
+                 slice(split(text, {pattern}, -1), 2, 2147483646),
+                 (x, next) -> named_struct('piece', x.piece, 'found', x.found, 'next', next))"""
+    parts = f"transform(sequence(0, (size(pieces) - 1) DIV {PART}), k -> slice(pieces, k * {PART} + 1, {PART}))"
+    begins = """aggregate(parts, named_struct('at', 0, 'all', CAST(array() AS array<int>)),
+            (s, part) -> named_struct(
+                'at', s.at + aggregate(part, 0, (n, x) -> n + length(x.piece) + coalesce(length(x.found), 0)),
+                'all', concat(s.all, array(s.at))),
+            s -> s.all)"""
+    within = f"""aggregate(part, named_struct('at', begin, 'all', CAST(array() AS array<{_SPAN}>)),
             (s, x) -> named_struct(
                 'at', s.at + length(x.piece) + coalesce(length(x.found), 0),
                 'all', IF(x.found IS NULL, s.all, concat(s.all, array(named_struct(
                     'start', s.at + length(x.piece), 'end', s.at + length(x.piece) + length(x.found), 'found', x.found,
                     'before', lower(substring_index(rtrim(translate(regexp_replace(right(x.piece, 60), r'\\S+$', ''), '\\n\\r\\t', '   ')), ' ', -1)),
                     'after', lower(substring_index(ltrim(translate(regexp_replace(left(x.next, 60), r'^\\S+', ''), '\\n\\r\\t', '   ')), ' ', 1))))))),
-            s -> s.all), m -> {check}), CAST(array() AS array<{_SPAN}>)) AS {name.lower()}""")
+            s -> s.all)"""
+    placed = f"flatten(zip_with(parts, {begins}, (part, begin) -> {within}))"
+    # Lambda variables hold the pieces and the parts, so each is computed once.
+    placed = f"transform(array({pieces}), pieces -> transform(array({parts}), parts -> {placed})[0])[0]"
+    return F.expr(f"IF({possible}, filter({placed}, m -> {check}), CAST(array() AS array<{_SPAN}>)) AS {name.lower()}")
 
 
 def _vouched(words: DataFrame, confidence: float, rounds: int) -> DataFrame:
@@ -152,5 +165,6 @@ def mask_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
             concat(s.out, array(substring({text}, s.at + 1, x.start - s.at), x.mask)))),
         s -> concat(array_join(s.out, ''), substring({text}, s.at + 1)))""")
     same = F.expr(f"`{id_col}` <=> _id AND xxhash64(coalesce({text}, '')) = _content")
-    joined = docs.join(masks, same, "left")
+    # Masks grow with the corpus, so they are never sent to every task.
+    joined = docs.join(masks.hint("merge"), same, "left")
     return joined.withColumn(text_col, F.when(F.col("_masks").isNull(), F.col(text_col)).otherwise(masked)).select(*docs.columns)
