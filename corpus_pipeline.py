@@ -19,18 +19,13 @@ from tripkit.session import stored
 from tripkit.sources.tables import read_table
 
 
-#: The key that tells rows apart within a stage, also those that share an id or have none.
+#: The whole row, or a key of its own, which tells rows apart that share an id or have none.
 ROW = "_row"
 
 
-def _keyed(docs: DataFrame) -> DataFrame:
-    """The documents with a unique key each, stored so that the keys stay the same."""
-    return stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "rows")
-
-
-def _without(rows: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The keyed documents whose own keys are not among the rejected ones."""
-    return rows.join(stored(rejected.select(F.col("id").alias(ROW)), "rejected"), ROW, "left_anti").drop(ROW)
+def _whole(docs: DataFrame) -> DataFrame:
+    """Texts with the row they belong to, which an operator hands on, so that no text is joined again."""
+    return docs.select(F.struct(*docs.columns).alias(ROW), "text")
 
 
 def with_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -41,30 +36,33 @@ def with_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
     model = learn_languages(docs)
     if not model.languages:
         return docs.where(has_letter("text"))
-    rows = _keyed(docs)
-    told = identify_languages(rows, model, ROW).where(F.col("language") != UNDETERMINED)
-    told = stored(told.select(F.col("id").alias(ROW), "language"), "languages")
-    return rows.join(told, ROW).withColumn("lang", F.coalesce("lang", "language")).select(*docs.columns)
+    told = identify_languages(_whole(docs), model, ROW).where(F.col("language") != UNDETERMINED)
+    columns = {c: F.col("id")[c] for c in docs.columns} | {"lang": F.coalesce(F.col("id")["lang"], "language")}
+    return told.select(*(column.alias(c) for c, column in columns.items()))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group that shares 80 % of its five-word shingles: the one with the smallest id."""
-    rows = _keyed(docs)
+    rows = stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "rows")
     found = near_duplicates(rows, ROW, width=5, percent=80).join(rows.select("doc_id", F.col(ROW).alias("id")), "id")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "id"))
     kept = stored(found.groupBy("component_id").agg(first.alias("first")).select(F.col("first.id").alias(ROW)), "kept")
-    return rows.join(kept, ROW, "left_semi").drop(ROW)
+    # The only join of the texts. The keys grow with the corpus, so they are never sent to every task.
+    return rows.join(kept.hint("merge"), ROW, "left_semi").drop(ROW)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents of which less than 5 % of the words are passages of the benchmark."""
-    rows = _keyed(docs)
-    return _without(rows, find_contamination(rows, read_table(spark, folder, "benchmark"), ROW).where("contaminated"))
+    found = find_contamination(_whole(docs), read_table(spark, folder, "benchmark"), ROW)
+    return found.where("NOT contaminated").select("id.*")
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, with masks in place of personal data."""
-    return mask_personal_data(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    masked = mask_personal_data(docs)
+    if "n_chars" not in docs.columns:
+        return masked
+    return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
