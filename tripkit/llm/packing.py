@@ -102,14 +102,14 @@ def fill(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     return bins, offsets
 
 
-def improve(lengths: np.ndarray, bins: np.ndarray, capacity: int, patience: int = 200) -> np.ndarray:
+def improve(lengths: np.ndarray, bins: np.ndarray, capacity: int) -> np.ndarray:
     """Local search: empty bins by moving or exchanging documents with fuller ones.
 
     The emptiest bin gives a document away to a bin with room, or exchanges one
     for a shorter one, or two for one, of a fuller bin. Each step moves weight from
     an emptier to a fuller bin, so the sum of squared fills grows and the search ends.
-    It ends at the fewest bins that can hold all documents, after two rounds that
-    emptied no bin, and a round ends after ``patience`` bins that could not be emptied.
+    A round tries every underfull bin. The search ends at the fewest bins that can
+    hold all documents, after a round without a step, or after two that emptied no bin.
     """
     bins = bins.copy()
     fills = np.bincount(bins, weights=lengths).astype(np.int64)
@@ -117,49 +117,67 @@ def improve(lengths: np.ndarray, bins: np.ndarray, capacity: int, patience: int
     while idle < 2 and np.count_nonzero(fills) > fewest:
         before = np.count_nonzero(fills)
         items = np.flatnonzero(fills[bins] < capacity)  # documents of full bins never move
-        _round(items, lengths[items].astype(np.int64), lengths, bins, fills, capacity, patience)
+        if not _round(items, lengths[items].astype(np.int64), bins, fills, capacity, fewest):
+            break
         idle = 0 if np.count_nonzero(fills) < before else idle + 1
     return np.unique(bins, return_inverse=True)[1].astype(np.int64)
 
 
-def _round(items, sizes, lengths, bins, fills, capacity, patience):
-    """Try to empty each bin once, the emptiest first."""
-    failed = 0
+def _round(items, sizes, bins, fills, capacity, fewest):
+    """Try to empty each bin once, the emptiest first; the number of steps taken."""
+    left, steps = np.count_nonzero(fills), 0
+    at = bins[items]
     for source in np.argsort(fills, kind="stable").tolist():
-        if failed >= patience:
+        if left == fewest:
             break
         if not 0 < fills[source] < capacity:
             continue
         while fills[source]:
-            step = _step(items, sizes, bins, fills, source, capacity)
+            step = _step(sizes, at, fills, source, capacity)
             if step is None:
-                failed += 1
                 break
+            steps += 1
             given, taken, target = step
-            bins[given], bins[taken] = target, source
-            shift = int(lengths[given].sum() - lengths[taken].sum())
+            at[given], at[taken] = target, source
+            shift = int(sizes[given].sum() - sizes[taken].sum())
             fills[target] += shift
             fills[source] -= shift
+        left -= not fills[source]
+    bins[items] = at
+    return steps
 
 
-def _step(items, sizes, bins, fills, source, capacity):
+def _step(sizes, at, fills, source, capacity):
     """Documents that ``source`` gives and takes, and the bin it deals with; None if nothing helps."""
-    at = bins[items]
     own = np.flatnonzero(at == source)
-    mine = sizes[own]
+    mine, which = np.unique(sizes[own], return_index=True)
     others = (fills >= fills[source]) & (fills < capacity)
     others[source] = False
     gaps = np.where(others, capacity - fills, -1)
-    for k in np.argsort(-mine, kind="stable"):
-        fitting = np.flatnonzero(gaps >= mine[k])
-        if len(fitting):
-            return items[own[[k]]], items[:0], int(fitting[np.argmin(gaps[fitting])])
+    fitting = mine[mine <= gaps.max()]
+    if len(fitting):
+        targets = np.flatnonzero(gaps >= fitting[-1])
+        return own[which[[len(fitting) - 1]]], own[:0], int(targets[np.argmin(gaps[targets])])
+    # The largest total that a bin can hold in place of a document of each size, and of any size up to it.
     gap = gaps[at]
-    two = [(mine[i] + mine[j], [i, j]) for i in range(min(len(own), 8)) for j in range(i)]
-    best = (0, None)
-    for weight, which in [*((m, [k]) for k, m in enumerate(mine)), *two]:
-        gain = np.where((gap >= 0) & (weight - sizes <= gap), weight - sizes, 0)
-        k = int(np.argmax(gain)) if len(gain) else 0
-        if len(gain) and gain[k] > best[0]:
-            best = (gain[k], (items[own[which]], items[[k]], int(at[k])))
-    return best[1]
+    reach = np.zeros(capacity + 1, np.int64)
+    open_to = np.flatnonzero(gap > 0)
+    np.maximum.at(reach, sizes[open_to], sizes[open_to] + gap[open_to])
+    reach = np.maximum.accumulate(reach)
+    one, two = np.triu_indices(len(mine), 1)
+    twice = np.flatnonzero(np.bincount(np.searchsorted(mine, sizes[own])) > 1)
+    weights = np.concatenate((mine, mine[one] + mine[two], 2 * mine[twice]))
+    taken = np.searchsorted(reach, weights)  # the shortest document that each total can replace
+    gain = weights - taken
+    best = int(np.argmax(gain))
+    if gain[best] <= 0:
+        return None
+    if best < len(mine):
+        given = own[which[[best]]]
+    elif best < len(mine) + len(one):
+        given = own[which[[one[best - len(mine)], two[best - len(mine)]]]]
+    else:
+        given = own[sizes[own] == mine[twice[best - len(mine) - len(one)]]][:2]
+    fits = open_to[(sizes[open_to] == taken[best]) & (gap[open_to] >= gain[best])]
+    other = fits[np.argmin(gap[fits])]
+    return given, np.array([other]), int(at[other])
