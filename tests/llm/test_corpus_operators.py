@@ -19,7 +19,7 @@ from tripkit.llm.frequent import join_dealt
 from tripkit.llm.language import UNDETERMINED, identify_languages, learn_languages
 from tripkit.llm.licenses import NOTICES, scan_licenses
 from tripkit.llm.near_duplicates import near_duplicates
-from tripkit.llm.packing import fill, improve, pack
+from tripkit.llm.packing import _step, fill, improve, pack
 from tripkit.llm.personal_data import KINDS, find_personal_data, mask_personal_data
 from tripkit.llm.quality import learn_quality, score_quality
 from tripkit.llm.repeated_passages import remove_repeated_passages
@@ -223,6 +223,28 @@ def test_local_search_empties_bins_that_exchanges_can_empty():
     assert fill(np.zeros(0, np.int64), 10)[0].size == 0
 
 
+def test_two_documents_of_a_bin_with_many_go_for_one_elsewhere():
+    # Only the last two of the first bin's documents, of the same length, fit in place of another one.
+    lengths, bins = np.array([2] * 10 + [9, 9] + [17, 82]), np.array([0] * 12 + [1, 1])
+    given, taken, target = _step(lengths, bins, np.array([38, 99]), 0, 100)
+    assert (sorted(given), list(taken), target) == ([10, 11], [12], 1)
+    rng = np.random.default_rng(2)
+    for top in (30, 60, 99):
+        lengths = rng.integers(1, top, 300)
+        bins, offsets = fill(lengths, 100)
+        fills = np.bincount(bins, lengths)
+        assert fills.max() <= 100 and fills.min() > 0 and np.all(offsets + lengths <= fills[bins])
+
+
+def test_only_contents_without_a_stored_count_are_encoded(spark, tmp_path):
+    path, cache = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), str(tmp_path / "cache")
+    texts = ["one two", "one  two", "three " * 40, "x" * 500, None]
+    first = count_tokens(table(spark, texts * 30), path, cache).count()
+    second = {r["id"]: r["n_tokens"] for r in count_tokens(table(spark, [*texts, "four"]), path, cache).collect()}
+    assert first == 150 and second[0] == second[1] == 2 and second[2] == 40 and second[4] == 0 and second[5] == 1
+    assert spark.read.parquet(cache).count() == 5
+
+
 def test_languages_and_quality_are_learned(spark):
     rng = random.Random(4)
     own = {"aa": "thing house water stone bread light".split(), "bb": "zulo kepa mirro vanta polli sergu".split()}

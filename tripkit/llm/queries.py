@@ -18,7 +18,7 @@ from tripkit.llm.personal_data import IDENTIFIER, KINDS, described, find_persona
 from tripkit.llm.quality import learn_quality, score_quality
 from tripkit.llm.repeated_passages import remove_repeated_passages
 from tripkit.llm.token_counts import count_tokens
-from tripkit.session import scratch_path
+from tripkit.session import checkpoint_dir
 from tripkit.sources.tables import read_table
 
 
@@ -32,6 +32,12 @@ def id_fold(folds: int, id_col: str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(id_col).cast("string").cast("binary")) % folds, F.lit(0))
 
 
+def kept_path(spark: SparkSession, name: str) -> str:
+    """A path in the cluster's shared folder that later sessions find again; without one, this session's own."""
+    folder = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_dir(spark)
+    return f"{folder.rstrip('/')}/{name}"
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share 80 % of their four-word shingles."""
     found = near_duplicates(read_table(spark, folder, "documents"), width=4, percent=80)
@@ -54,8 +60,8 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Tokens per document in a lower-case vocabulary, counted with a cache of this run's own."""
-    cache = scratch_path(spark, "token-counts")
+    """Tokens per document in a lower-case vocabulary; contents counted in an earlier run are not encoded again."""
+    cache = kept_path(spark, "token-counts")
     counted = count_tokens(read_table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"), cache)
     return counted.withColumnRenamed("id", "doc_id")
 

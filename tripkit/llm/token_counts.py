@@ -12,8 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-#: Pieces of text whose counts a worker remembers.
+from tripkit.llm.frequent import join_dealt
+from tripkit.session import stored
+
+#: Pieces of text whose counts a worker remembers, and the most bytes that one of them has.
 REMEMBERED = 500_000
+REMEMBERED_BYTES = 64
 
 
 def count_tokens(
@@ -40,13 +44,18 @@ def count_tokens(
         F.col(id_col).alias("id"), F.octet_length(text).cast("long").alias("n_bytes"),
         F.unhex(F.sha2(squeezed, 256)).alias("content"), text.alias("text"),
     )
+    keys = stored(rows.drop("text"), "contents")
+    contents = stored(keys.groupBy("content").agg(F.count("*").alias("uses")), "distinct-contents")
     known = _stored_counts(docs, cache, version)
-    misses = rows if known is None else rows.join(known, "content", "left_anti")
-    distinct = misses.groupBy("content").agg(F.first("text").alias("text"))
+    distinct = rows.groupBy("content").agg(F.min("text").alias("text"))
+    if known is not None:
+        # Few misses are sent to every task before the texts are grouped, so that known texts are never shuffled.
+        misses = stored(contents.select("content").join(known, "content", "left_anti"), "misses")
+        distinct = distinct.join(misses, "content", "left_semi")
     counted = distinct.mapInArrow(_counter(tokenizer), "content binary, n_tokens long")
     counted.withColumn("version", F.lit(version)).write.mode("append").partitionBy("version").parquet(cache)
-    counts = _stored_counts(docs, cache, version)
-    return rows.drop("text").join(counts, "content").select(
+    counts = contents.join(_stored_counts(docs, cache, version), "content")
+    return join_dealt(keys, counts, ["content"], ["id"]).select(
         "id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit")
     )
 
@@ -54,12 +63,12 @@ def count_tokens(
 def _stored_counts(docs: DataFrame, cache: str, version: str) -> DataFrame | None:
     """The cache's rows for this tokenizer version, or None where there is no cache yet."""
     try:
-        stored = docs.sparkSession.read.schema("content binary, n_tokens long, version string").parquet(cache)
+        rows = docs.sparkSession.read.schema("content binary, n_tokens long, version string").parquet(cache)
     except AnalysisException as missing:
         if missing.getCondition() != "PATH_NOT_FOUND":
             raise
         return None
-    return stored.where(F.col("version") == version).groupBy("content").agg(F.min("n_tokens").alias("n_tokens"))
+    return rows.where(F.col("version") == version).groupBy("content").agg(F.min("n_tokens").alias("n_tokens"))
 
 
 @lru_cache(maxsize=1)
@@ -90,6 +99,9 @@ def _counter(path: str):
                 encoded = tokenizer.encode_batch_fast([p.decode() for p in fresh], add_special_tokens=False)
                 known.update(zip(fresh, map(len, encoded), strict=True))
                 totals += [sum(map(known.__getitem__, own)) for own in pieces]
+                for piece in fresh:
+                    if len(piece) > REMEMBERED_BYTES:
+                        del known[piece]
             yield pa.RecordBatch.from_arrays([batch["content"], pa.array(totals, pa.int64())], names=["content", "n_tokens"])
 
     return count
