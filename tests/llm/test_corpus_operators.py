@@ -22,7 +22,7 @@ from tripkit.llm.near_duplicates import near_duplicates
 from tripkit.llm.packing import _step, fill, improve, pack
 from tripkit.llm.personal_data import KINDS, find_personal_data, mask_personal_data
 from tripkit.llm.quality import learn_quality, score_quality
-from tripkit.llm.repeated_passages import remove_repeated_passages
+from tripkit.llm.repeated_passages import equal_suffixes, remove_repeated_passages
 from tripkit.llm.token_counts import count_tokens
 
 WORDS = "amber birch cedar delta ember fjord grove heath inlet jetty knoll ledge marsh north ocean plain".split()
@@ -148,6 +148,20 @@ def test_repeated_passages_go_and_all_else_stays(spark):
     assert {r["id"]: (r["n_bytes"], r["n_removed"], r["n_spans"], r["kept_sha256"]) for r in found} == expected
 
 
+def test_sorted_suffixes_with_equal_beginnings_are_found():
+    rng = np.random.default_rng(4)
+    data = rng.integers(97, 99, 3000).astype(np.uint8)
+    data[2000:2100] = data[100:200]
+    for length in (8, 11, 40):
+        at = rng.permutation(len(data) - length + 1)
+        order, group = equal_suffixes(data, at, length)
+        strings = [data[k : k + length].tobytes() for k in at]
+        found = [strings[k] for k in order]
+        assert found == sorted(s for s in strings if strings.count(s) > 1)
+        assert group.tolist() == [sorted(set(found)).index(s) for s in found]
+    assert equal_suffixes(data[:0], at[:0], 8)[0].size == 0
+
+
 def test_personal_data_has_its_forms_and_what_surrounds_them(spark):
     texts = [None, "", "a@b.c@d.e 1.2.3.4.5.6.7.8 256.1.1.1", "é 4111 1111 1111 1111 or +1 (988) 555-2485", "nothing 12 here"]
     texts += [f"member user{k}@site.example joined" for k in range(9)] + ["member QX77-1204 joined", "version 20240101 of it"]

@@ -10,8 +10,9 @@ text of neighbouring windows with a common anchor.
 * An anchor that occurs once ends the search for all windows around it.
 * Segments with equal text are repeated throughout, however many there are.
 * One of each of the others goes to a bucket of suffixes: sampled splitters divide
-  them by their leading bytes, the anchor, and each bucket sorts its windows
-  and compares neighbours.
+  them by their leading text, the anchor, and each bucket sorts the suffixes at its
+  windows by multikey quicksort and compares neighbours. Equal windows have equal
+  leading text, so they never lie on two sides of a splitter.
 """
 
 from __future__ import annotations
@@ -54,7 +55,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
         "anchors",
     )
     shared = stored(join_dealt(segments, anchors, ["anchor"], ["code", "id", "first"]), "shared")
-    place = F.struct("code", "n_bytes", "id", "first", "starts")
+    place = F.struct("code", "n_bytes", "id", "first", "starts", "lead")
     contents = stored(
         shared.groupBy("anchor", "content", "mixed").agg(F.count("*").alias("copies"), F.min(place).alias("place")), "contents"
     )
@@ -90,16 +91,16 @@ def _segments(rows: DataFrame, length: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [
                         *part.columns, pa.array((begin - text_start[owner]).astype(np.int32)),
-                        pa.array((last - begin + 1).astype(np.int32)),
+                        pa.array((last - begin + 1).astype(np.int32)), pa.array((anchor[begin] - begin).astype(np.int16)),
                         pa.array(passages.codes(anchor[begin], anchor[begin] + ANCHOR).view(np.int64)),
                         pa.array(passages.codes(begin, last + length).view(np.int64)),
                     ],
-                    names=["code", "n_bytes", "id", "first", "starts", "anchor", "content"],
+                    names=["code", "n_bytes", "id", "first", "starts", "lead", "anchor", "content"],
                 )
 
     kind = rows.schema["id"].dataType.simpleString()
     return rows.select("id", "text", "code", "n_bytes").mapInArrow(
-        split, f"code long, n_bytes int, id {kind}, first int, starts int, anchor long, content long"
+        split, f"code long, n_bytes int, id {kind}, first int, starts int, lead short, anchor long, content long"
     )
 
 
@@ -125,7 +126,7 @@ def _compared(rows: DataFrame, contents: DataFrame, length: int) -> DataFrame:
     shares = contents.groupBy("anchor").agg(F.ceil(F.count("*") / BUCKET).cast("int").alias("shares"))
     wanted = (
         contents.join(shares, "anchor")
-        .select("place.*", F.struct("anchor", "content", "copies", "shares", "place.first", "place.starts").alias("segment"))
+        .select("place.*", F.struct("anchor", "content", "copies", "shares", "place.first", "place.starts", "place.lead").alias("segment"))
         .groupBy("code", "n_bytes", "id").agg(F.collect_list("segment").alias("segments"))
         .withColumnRenamed("id", "owner")
     )
@@ -136,12 +137,13 @@ def _compared(rows: DataFrame, contents: DataFrame, length: int) -> DataFrame:
         .select("code", "n_bytes", "segment.*", F.expr(f"substring(bytes, segment.first + 1, {size})").alias("bytes")),
         "suffixes",
     )
+    texts = texts.withColumn("leading", F.expr(f"substring(bytes, lead + 1, {ANCHOR})"))
     dealt = texts.withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
     buckets = max(1, -(-texts.count() // BUCKET))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept, codes, owners, places = [], [], [], []
-        count = 0
+        kept, pieces, ats, owners, places = [], [], [], [], []
+        count = size = 0
         for batch in batches:
             data, bounds = wordcodes.text_buffers(batch["bytes"])
             for k in range(0, len(batch), 5000):
@@ -150,10 +152,14 @@ def _compared(rows: DataFrame, contents: DataFrame, length: int) -> DataFrame:
                 owner = np.repeat(np.arange(len(starts)), starts)
                 place = np.arange(len(owner)) - np.repeat(np.cumsum(starts) - starts, starts)
                 at = edge[owner] - edge[0] + place
-                code = wordcodes.Passages(data[edge[0] : edge[-1]]).codes(at, at + length)
+                text = data[edge[0] : edge[-1]]
                 share, shares = (batch[c].slice(k, 5000).to_numpy()[owner].astype(np.uint64) for c in ("share", "shares"))
-                own = code % shares == share
-                codes.append(code[own])
+                own = np.ones(len(at), bool)
+                if shares.max() > 1:
+                    own = wordcodes.Passages(text).codes(at, at + length) % shares == share
+                pieces.append(text)
+                ats.append(at[own] + size)
+                size += len(text)
                 owners.append((owner[own] + k + count).astype(np.int32))
                 places.append(place[own].astype(np.int16))
             kept.append(batch.select(["code", "n_bytes", "first", "copies", "content"]))
@@ -161,11 +167,10 @@ def _compared(rows: DataFrame, contents: DataFrame, length: int) -> DataFrame:
         if not count:
             return
         table = pa.Table.from_batches(kept)
-        code, owner, place = (np.concatenate(x) for x in (codes, owners, places))
-        order = np.argsort(code, kind="stable")
-        code, owner, place = code[order], owner[order], place[order]
+        at, owner, place = (np.concatenate(x) for x in (ats, owners, places))
+        order, group = equal_suffixes(np.concatenate(pieces), at, length)
+        owner, place = owner[order], place[order]
         content = table["content"].to_numpy()[owner]
-        group = np.cumsum(np.concatenate(([0], code[1:] != code[:-1])))
         first = np.searchsorted(group, np.arange(group[-1] + 1 if len(group) else 0))
         differs = np.bincount(group, content != content[first][group]) > 0
         found = differs[group] & (table["copies"].to_numpy()[owner] == 1)
@@ -181,7 +186,27 @@ def _compared(rows: DataFrame, contents: DataFrame, length: int) -> DataFrame:
         part = part.append_column("end", pa.array((offset + place[end] + length).astype(np.int32)))
         yield from part.to_batches()
 
-    return dealt.repartitionByRange(buckets, "anchor", "share").mapInArrow(compare, "code long, n_bytes int, begin int, end int")
+    return dealt.repartitionByRange(buckets, "leading", "share").mapInArrow(compare, "code long, n_bytes int, begin int, end int")
+
+
+def equal_suffixes(data: np.ndarray, at: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The suffixes that share their first ``length`` bytes with another one, sorted by them, and their groups from 0.
+
+    Multikey quicksort with eight bytes as one key: each pass sorts the suffixes of
+    a group by their next key, which divides the group, and leaves out those that
+    stand alone. ``at`` holds the places of the suffixes in ``data``.
+    """
+    keys = np.ndarray(max(0, len(data) - 7), ">u8", data.tobytes(), strides=(1,))
+    order, group = np.arange(len(at)), np.zeros(len(at), np.int64)
+    for depth in range(0, length, 8):
+        key = keys[at[order] + min(depth, length - 8)].astype(np.uint64)
+        rank = np.lexsort((key, group))
+        order, group, key = order[rank], group[rank], key[rank]
+        fresh = np.ones(len(order) + 1, bool)
+        fresh[1:-1] = (group[1:] != group[:-1]) | (key[1:] != key[:-1])
+        shared = ~(fresh[:-1] & fresh[1:])
+        order, group = order[shared], np.cumsum(fresh[:-1])[shared]
+    return order, np.unique(group, return_inverse=True)[1]
 
 
 def _cut(rows: DataFrame) -> DataFrame:
