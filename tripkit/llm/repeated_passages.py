@@ -193,15 +193,19 @@ def equal_suffixes(data: np.ndarray, at: np.ndarray, length: int) -> tuple[np.nd
     """The suffixes that share their first ``length`` bytes with another one, sorted by them, and their groups from 0.
 
     Multikey quicksort with eight bytes as one key: each pass sorts the suffixes of
-    a group by their next key, which divides the group, and leaves out those that
-    stand alone. ``at`` holds the places of the suffixes in ``data``.
+    a group by their next key, unless all have the same, which divides the group, and
+    leaves out those that stand alone. ``at`` holds the places of the suffixes in ``data``.
     """
     keys = np.ndarray(max(0, len(data) - 7), ">u8", data.tobytes(), strides=(1,))
     order, group = np.arange(len(at)), np.zeros(len(at), np.int64)
     for depth in range(0, length, 8):
         key = keys[at[order] + min(depth, length - 8)].astype(np.uint64)
-        rank = np.lexsort((key, group))
-        order, group, key = order[rank], group[rank], key[rank]
+        begin = np.flatnonzero(np.diff(group, prepend=-1))
+        size = np.diff(begin, append=len(group))
+        differs = key != np.repeat(key[begin], size)
+        mixed = np.flatnonzero(np.repeat(np.add.reduceat(differs, begin, dtype=np.int64) > 0, size)) if len(begin) else begin
+        rank = mixed[np.lexsort((key[mixed], group[mixed]))]
+        order[mixed], key[mixed] = order[rank], key[rank]
         fresh = np.ones(len(order) + 1, bool)
         fresh[1:-1] = (group[1:] != group[:-1]) | (key[1:] != key[:-1])
         shared = ~(fresh[:-1] & fresh[1:])
