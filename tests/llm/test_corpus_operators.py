@@ -23,6 +23,7 @@ from tripkit.llm.packing import _step, fill, improve, pack
 from tripkit.llm.personal_data import KINDS, find_personal_data, mask_personal_data
 from tripkit.llm.quality import learn_quality, score_quality
 from tripkit.llm.repeated_passages import equal_suffixes, remove_repeated_passages
+from tripkit.llm.tiles import connecting_links
 from tripkit.llm.token_counts import count_tokens
 
 WORDS = "amber birch cedar delta ember fjord grove heath inlet jetty knoll ledge marsh north ocean plain".split()
@@ -68,6 +69,62 @@ def test_near_duplicates_equal_the_comparison_of_all_pairs(spark, width):
     assert got == {k: (len(sets[k]), root[k], root[k] == k) for k in range(len(texts))}
 
 
+def shingle_sets(texts, width=5):
+    split = [text.split() for text in texts]
+    return [{tuple(words[k : k + width]) for k in range(len(words) - width + 1)} for words in split]
+
+
+def test_near_duplicates_are_complete_where_nodes_branch_and_clumps_are_dealt(spark):
+    """Two templates with many copies each, and chains of texts that are near only to the next one."""
+    rng = random.Random(8)
+    texts = []
+    for _ in range(2):
+        template = prose(rng, 120).split()
+        for _ in range(90):
+            words = list(template)
+            for _ in range(rng.choice((1, 1, 2, 5, 6))):
+                words[rng.randrange(120)] = f"own{rng.randrange(10**6)}"
+            texts.append(" ".join(words))
+    for _ in range(5):
+        words = prose(rng, 120).split()
+        for _ in range(12):
+            words = words[9:] + prose(rng, 9).split()
+            texts.append(" ".join(words))
+    rng.shuffle(texts)
+    sets = shingle_sets(texts)
+    links = [(a, b) for b in range(len(sets)) for a in range(b) if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    root = smallest_reachable(len(texts), links)
+    assert 7 < len(set(root)) < len(texts)
+    found = near_duplicates(table(spark, texts), node=12, clump=10).collect()
+    assert {r["id"]: r["component_id"] for r in found} == dict(enumerate(root))
+
+
+def test_rows_of_a_large_group_that_leaders_connect_do_not_meet_again(spark):
+    """Of 3000 rows in one group all but 40 are alike; the others pair up. Comparisons stay far below all pairs."""
+    compared = []
+
+    def compare(dealt):
+        rows = [r.asDict() for r in dealt.collect()]
+        tiles = {}
+        for r in rows:
+            tiles.setdefault(r["tile"], []).append(r)
+        compared.append(sum(len(t) ** 2 for t in tiles.values()))
+        links = set()
+        for tile in tiles.values():
+            kinds = {}
+            for r in tile:
+                kinds.setdefault((r["g"], 0 if r["id"] >= 40 else r["id"] // 2 + 1), []).append(r["id"])
+            links |= {(ids[0], other) for ids in kinds.values() for other in ids[1:]}
+        return spark.createDataFrame(sorted(links), "a long, b long")
+
+    rows = spark.range(3000).selectExpr("id", "1L AS g").union(spark.range(3000, 3010).selectExpr("id", "2L AS g"))
+    links = connecting_links(rows, "g", "id", 100, compare).collect()
+    root = smallest_reachable(40, [(r["a"], r["b"]) for r in links if r["b"] < 40])
+    assert root == [k - k % 2 for k in range(40)]
+    assert len({r["b"] for r in links if 40 <= r["a"] < 3000} | {r["a"] for r in links if 40 <= r["a"] < 3000}) == 2960
+    assert sum(compared) < 3000**2 / 10
+
+
 def test_embeddings_link_as_all_pairs_do_in_tiles_of_any_size(spark):
     rng = np.random.default_rng(3)
     centres = rng.normal(size=(8, 16))

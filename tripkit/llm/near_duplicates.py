@@ -7,7 +7,8 @@ tokens of its set, and documents that choose the same token meet in the same
 child. Similar documents keep meeting, others part. Small nodes are compared
 exhaustively, by sketches; a node that stays wide after a few levels is compared
 in blocks. Documents whose sketches are close form clumps, and within each clump
-the full sets decide which documents are linked.
+the full sets decide which documents are linked. In wide nodes and clumps, documents
+that a few leaders already connect are not compared with each other again.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tripkit.llm import wordcodes
 from tripkit.llm.components import connected_components
-from tripkit.llm.tiles import forest, runs, tiled
+from tripkit.llm.tiles import connecting_links, forest, runs
 from tripkit.session import stored
 
 #: Minwise tokens kept per document.
@@ -41,12 +42,13 @@ _FACTORS = wordcodes.mix(np.arange(1, TOKENS + 1, dtype=np.uint64)) | np.uint64(
 
 def near_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", *,
-    width: int = 5, percent: int = 80, recall: float = 0.99999,
+    width: int = 5, percent: int = 80, recall: float = 0.99999, node: int = NODE, clump: int = CLUMP,
 ) -> DataFrame:
     """Group documents whose shingle sets overlap by ``percent`` of their union.
 
     ``width`` is the number of words in a shingle and ``recall`` the share of
-    links at the threshold that the trees are to find. Returns ``id``,
+    links at the threshold that the trees are to find. ``node`` and ``clump`` bound the
+    documents that one task compares by sketches and by full sets. Returns ``id``,
     ``n_shingles``, ``component_id`` (the smallest id reachable over links) and
     ``kept`` (whether that is the document itself), one row per input row.
 
@@ -65,9 +67,9 @@ def near_duplicates(
         .select("id", "tokens"),
         "tokens",
     )
-    clumps = connected_components(_close(tokens, percent / 100, recall))
+    clumps = connected_components(_close(tokens, percent / 100, recall, node))
     sets = _sets(rows.join(clumps.select("id"), "id", "left_semi"), width).join(clumps, "id")
-    grouped = connected_components(_linked(stored(sets, "sets"), percent)).withColumnRenamed("id", "class_id")
+    grouped = connected_components(_linked(stored(sets, "sets"), percent, clump)).withColumnRenamed("id", "class_id")
     component = classes.join(grouped, "class_id", "left").select(
         "content", F.coalesce("component", "class_id").alias("component")
     )
@@ -125,7 +127,7 @@ def _sets(rows: DataFrame, width: int) -> DataFrame:
     return rows.mapInArrow(shingle, "id long, shingles array<long>")
 
 
-def _close(tokens: DataFrame, similarity: float, recall: float) -> DataFrame:
+def _close(tokens: DataFrame, similarity: float, recall: float, size: int) -> DataFrame:
     """Links that connect all documents whose sketches may belong to similar sets.
 
     Sketches of sets at the threshold fall below the bound used here, five
@@ -161,18 +163,21 @@ def _close(tokens: DataFrame, similarity: float, recall: float) -> DataFrame:
     nodes = stored(_together(_roots(tokens, _trees(similarity, recall))), "nodes")
     ready = None
     for _ in range(LEVELS):
-        wide = nodes.groupBy("node").agg(F.count("*").alias("n")).where(f"n > {NODE}").select("node")
+        wide = stored(nodes.groupBy("node").agg(F.count("*").alias("n")).where(f"n > {size}").select("node"), "wide-nodes")
         below = stored(_together(_children(nodes.join(wide, "node", "left_semi"), tokens)), "nodes")
         narrow = nodes.join(wide, "node", "left_anti")
         ready = ready.union(narrow) if ready else narrow
         nodes = below
         if nodes.isEmpty():
             break
-    dealt = tiled(ready.union(nodes), "node", "id", NODE).join(tokens, "id")
-    return stored(dealt.groupBy("tile").applyInArrow(compare, "a long, b long").distinct(), "close")
+    found = connecting_links(
+        ready.union(nodes), "node", "id", size,
+        lambda dealt: dealt.join(tokens, "id").groupBy("tile").applyInArrow(compare, "a long, b long"),
+    )
+    return stored(found.distinct(), "close")
 
 
-def _linked(sets: DataFrame, percent: int) -> DataFrame:
+def _linked(sets: DataFrame, percent: int, size: int) -> DataFrame:
     """Links that connect all documents of each clump whose full sets overlap enough."""
 
     def compare(tile: pa.Table) -> pa.Table:
@@ -194,8 +199,9 @@ def _linked(sets: DataFrame, percent: int) -> DataFrame:
             links.append((ids[rows[moved]], ids[rows[root[moved]]]))
         return _as_links(links)
 
-    dealt = tiled(sets, "component", "id", CLUMP)
-    return dealt.groupBy("tile").applyInArrow(compare, "a long, b long")
+    return connecting_links(
+        sets, "component", "id", size, lambda dealt: dealt.groupBy("tile").applyInArrow(compare, "a long, b long")
+    )
 
 
 def _overlaps(sets: list[np.ndarray], columns: int = 4096) -> np.ndarray:
