@@ -47,3 +47,10 @@ def test_outliers_match_exact_quartile_fences(spark):
                 expected.append((m[0], m[3]))
     assert got == sorted(expected, key=_order)
     assert (74, 400.0) in got and (74, 1.0) in got and (None, 90.0) in got
+
+
+def test_prices_within_one_band_are_no_outliers(spark):
+    t = dt.datetime(2024, 2, 1, 9, 0)
+    rows = [(1, 2, 1.0, 5.0 + k / 100_000, t) for k in range(50)] + [(1, 2, 1.0, 9.0, t)]
+    found = fare_per_mile_outliers(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert [r["fare_amount"] for r in found] == [9.0]

@@ -7,7 +7,7 @@ aggregate.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripkit.operators.checks import check_not_null, check_unique, duplicate_rows
@@ -60,37 +60,38 @@ def zone_loss_by_month(trips: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 # How many interquartile ranges beyond the quartiles a fare per mile must lie
-# to count as an outlier, and the sketch accuracy of the quartiles.
+# to count as an outlier, and the width of the price bands that quartiles are read from.
 OUTLIER_FENCE = 3.0
-OUTLIER_ACCURACY = 10_000
+OUTLIER_BAND = 0.001
 
 
-def fare_per_mile_outliers(
-    trips: DataFrame, fence: float = OUTLIER_FENCE, accuracy: int = OUTLIER_ACCURACY
-) -> DataFrame:
+def fare_per_mile_outliers(trips: DataFrame, fence: float = OUTLIER_FENCE, band: float = OUTLIER_BAND) -> DataFrame:
     """Trips whose fare per mile lies far outside the typical range of their zone pair.
 
-    Over trips with a positive distance and fare, each (pickup, drop-off)
-    pair gets approximate quartiles of fare per mile from mergeable sketches
-    (combined map-side, so a pair holding a large share of the trips is never
-    gathered in one task). A trip is an outlier when its fare per mile lies
-    more than ``fence`` interquartile ranges below the first or above the
-    third quartile. The per-pair table is bounded by the number of zone
-    pairs and joins back as a size-checked broadcast.
+    Over trips with a positive distance and fare, the trips of each (pickup,
+    drop-off) pair are counted in narrow bands of fare per mile: each spans a
+    share ``band`` of its price. Quartiles are read from these counts, the first as the
+    lowest and the third as the highest price of its band, so trips that differ less
+    than a band never look far apart, and a pair holding a large share of the trips
+    is never gathered in one task. A trip is an outlier when its fare per mile lies more than
+    ``fence`` interquartile ranges below the first or above the third quartile.
+    The per-pair table is bounded by the number of zone pairs and joins back as
+    a size-checked broadcast.
     """
     priced = trips.where((F.col("trip_distance") > 0) & (F.col("fare_amount") > 0)).withColumn(
         "fare_per_mile", F.col("fare_amount") / F.col("trip_distance")
     )
-    quartiles = F.percentile_approx("fare_per_mile", F.array(F.lit(0.25), F.lit(0.75)), accuracy)
+    pair = ["pu_location_id", "do_location_id"]
+    counts = priced.groupBy(*pair, F.floor(F.ln("fare_per_mile") / band).alias("_band")).agg(
+        F.count("*").alias("_trips"), F.min("fare_per_mile").alias("_lowest"), F.max("fare_per_mile").alias("_highest")
+    )
+    so_far = F.sum("_trips").over(Window.partitionBy(*pair).orderBy("_band"))
+    total = F.sum("_trips").over(Window.partitionBy(*pair))
+    quartile = lambda share, edge: F.min(F.when(F.col("_so_far") >= share * F.col("_total"), F.col(edge)))
     per_pair = (
-        priced.groupBy("pu_location_id", "do_location_id")
-        .agg(quartiles.alias("_q"))
-        .select(
-            F.col("pu_location_id").alias("_pu"),
-            F.col("do_location_id").alias("_do"),
-            F.col("_q")[0].alias("pair_q1"),
-            F.col("_q")[1].alias("pair_q3"),
-        )
+        counts.select("*", so_far.alias("_so_far"), total.alias("_total"))
+        .groupBy(F.col("pu_location_id").alias("_pu"), F.col("do_location_id").alias("_do"))
+        .agg(quartile(0.25, "_lowest").alias("pair_q1"), quartile(0.75, "_highest").alias("pair_q3"))
     )
     joined = priced.join(
         stored(per_pair, "pair-quartiles"),
