@@ -2,48 +2,78 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripkit.llm.frequent import join_dealt
 from tripkit.session import stored
 
+#: Links that one task connects at once.
+LINKS = 100_000
 
-def connected_components(links: DataFrame) -> DataFrame:
+
+def connected_components(links: DataFrame, *, size: int = LINKS) -> DataFrame:
     """The smallest reachable id of every linked id.
 
-    ``links`` has the columns ``a`` and ``b``; direction, repeats and loops do not
+    ``links`` has the whole-number columns ``a`` and ``b``; direction, repeats and loops do not
     matter, and links with a null end are ignored. Returns ``id`` and
     ``component``, one row per id that has a link to another one.
 
-    Large-star and small-star steps alternate: each moves links towards the
-    smallest neighbour until every component is a star around its smallest id.
-    The links of an id with very many of them are dealt over several tasks.
+    Links are dealt by their larger end into parts of about ``size``. Each part is connected
+    by itself, which leaves every id linked to the smallest one that it reaches there. Then
+    each part is told where the ids that it links to are linked themselves, and connects
+    again, until nothing is left to tell. An id with very many links is told once to each
+    part, so it never fills a task.
     """
-    pairs = links.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
-    edges = stored(pairs.distinct(), "links")
-    while not _is_star_forest(edges):
-        edges = stored(_small_star(_large_star(edges)), "links")
+    pairs = stored(
+        links.where("a <> b").select(F.greatest("a", "b").cast("long").alias("u"), F.least("a", "b").cast("long").alias("v")), "links"
+    )
+    parts = max(1, -(-pairs.count() // size))
+    part = F.pmod(F.xxhash64("u"), F.lit(parts)).alias("part")
+    edges = stored(_connected(pairs.select("u", "v", part, F.lit(False).alias("told"))), "links")
+    while parts > 1:
+        asked = edges.groupBy("v").agg(F.collect_set(part).alias("parts"))
+        above = edges.select(F.col("u").alias("v"), F.col("v").alias("above"))
+        told = stored(asked.join(above, "v").select(F.col("v").alias("u"), F.col("above").alias("v"), F.explode("parts").alias("part")), "told")
+        if told.isEmpty() and edges.where("away").isEmpty():
+            break
+        dealt = edges.select("u", "v", part, F.lit(False).alias("told")).union(told.select("*", F.lit(True)))
+        edges = stored(_connected(dealt), "links")
     roots = edges.select(F.col("v").alias("id"), F.col("v").alias("component")).distinct()
     return edges.select(F.col("u").alias("id"), F.col("v").alias("component")).union(roots)
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Link every larger neighbour of an id to the smallest id around it."""
-    both = edges.union(edges.select("v", "u"))
-    least = both.groupBy("u").agg(F.min("v").alias("m"), F.count("*").alias("uses")).select("u", F.least("u", "m").alias("m"), "uses")
-    return join_dealt(both.where("v > u"), least, ["u"], ["v"]).select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+def _connected(dealt: DataFrame) -> DataFrame:
+    """Every id of a part with the smallest id that it reaches there.
+
+    ``away`` marks ids whose own links lie in another part. What a part was told of
+    them is left out where it learned nothing new.
+    """
 
+    def connect(part: pa.Table) -> pa.Table:
+        u, v, told = (part[c].to_numpy() for c in ("u", "v", "told"))
+        ids, ends = np.unique(np.concatenate((u, v)), return_inverse=True)
+        above, below = ends[: len(u)], ends[len(u) :]
+        root = forest(len(ids), above, below)
+        own, known = np.zeros(len(ids), bool), np.zeros(len(ids), bool)
+        own[above[~told]] = True
+        known[above[told & (root[above] == below)]] = True
+        kept = np.flatnonzero((root != np.arange(len(ids))) & (own | ~known))
+        return pa.table({"u": ids[kept], "v": ids[root[kept]], "away": ~own[kept]})
 
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Link an id and its smaller neighbours to the smallest of them."""
-    least = edges.groupBy("u").agg(F.min("v").alias("m"), F.count("*").alias("uses"))
-    moved = join_dealt(edges, least, ["u"], ["v"]).where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
-    return moved.union(least.select("u", F.col("m").alias("v"))).distinct()
+    return dealt.groupBy("part").applyInArrow(connect, "u long, v long, away boolean")
 
 
-def _is_star_forest(edges: DataFrame) -> bool:
-    """Whether each id has one smaller neighbour at most, which itself has none."""
-    ends = edges.selectExpr("u AS id", "1 AS up", "0 AS down").union(edges.selectExpr("v", "0", "1"))
-    degrees = ends.groupBy("id").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
-    return degrees.where("up > 1 OR (up = 1 AND down = 1)").isEmpty()
+def forest(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each of ``n`` points, the smallest point that the links a-b connect it to."""
+    root = np.arange(n)
+    while len(a):
+        least = np.minimum(root[a], root[b])
+        before = root.copy()
+        np.minimum.at(root, root[a], least)
+        np.minimum.at(root, root[b], least)
+        root = root[root]
+        if (root == before).all() and (root[a] == root[b]).all():
+            break
+    return root

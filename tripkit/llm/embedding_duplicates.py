@@ -7,8 +7,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripkit.llm.components import connected_components
-from tripkit.llm.tiles import forest, runs, tiled
+from tripkit.llm.components import connected_components, forest
+from tripkit.llm.tiles import runs, tiled
 from tripkit.session import stored
 
 #: Vectors that are compared at once.

@@ -22,8 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripkit.llm import wordcodes
-from tripkit.llm.components import connected_components
-from tripkit.llm.tiles import connecting_links, forest, runs
+from tripkit.llm.components import connected_components, forest
+from tripkit.llm.tiles import connecting_links, runs
 from tripkit.session import stored
 
 #: Minwise tokens kept per document.

@@ -112,17 +112,3 @@ def runs(keys: np.ndarray) -> tuple[np.ndarray, list[tuple[int, int]]]:
     begins, ends = np.concatenate(([0], cuts)), np.concatenate((cuts, [len(keys)]))
     several = ends - begins > 1
     return order, list(zip(begins[several].tolist(), ends[several].tolist(), strict=True))
-
-
-def forest(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """For each of ``n`` points, the smallest point that the links a-b connect it to."""
-    root = np.arange(n)
-    while len(a):
-        least = np.minimum(root[a], root[b])
-        before = root.copy()
-        np.minimum.at(root, root[a], least)
-        np.minimum.at(root, root[b], least)
-        root = root[root]
-        if (root == before).all() and (root[a] == root[b]).all():
-            break
-    return root
