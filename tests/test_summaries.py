@@ -57,6 +57,25 @@ def test_smallest_keys_equal_the_trial_of_all_sets(spark, seed):
     assert set(found) == plain_keys(rows, names) and len(set(found)) == len(found)
 
 
+def test_smallest_keys_hold_over_many_parts_and_values_that_most_rows_share(spark):
+    rng, names = random.Random(3), ["a", "b", "c", "d", "e"]
+    rows = [(rng.choice((None, 0, 0, 0, k)), rng.randrange(9), rng.randrange(40), rng.choice((0.0, -0.0, float("nan"), None)), str(k % 60)) for k in range(300)]
+    found = smallest_keys(spark.createDataFrame(rows * 2, "a int, b int, c int, d double, e string"), size=15)
+    assert set(found) == plain_keys([(*r[:3], "nan" if r[3] != r[3] else r[3], r[4]) for r in rows], names)
+
+
+def test_the_search_for_keys_writes_little(spark, sf01):
+    """Rows are dealt a few times in all, not once for every set that is tried."""
+    tracker, trips = spark.sparkContext.statusTracker(), spark.read.parquet(f"{sf01}/yellow_trips.parquet").drop("file_month")
+    spark.sparkContext.setJobGroup("keys", "smallest keys")
+    try:
+        assert smallest_keys(trips)
+        stages = {s for job in tracker.getJobIdsForGroup("keys") for s in tracker.getJobInfo(job).stageIds}
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(stages) <= 60
+
+
 def test_one_row_is_told_by_any_column_and_no_rows_have_no_key(spark):
     one = spark.createDataFrame([(1, None), (1, None)], "a int, b int")
     assert smallest_keys(one) == [("a",), ("b",)]
